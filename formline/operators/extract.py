@@ -11,16 +11,24 @@ page never spans rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formline.functions import html as _html
 from formline.functions.html import read_page
 from formline.functions.names import absolute_url
 
+# The page reader runs in Python workers; ship its code with the task so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(_html)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TABLE_TYPE = T.StructType([
     T.StructField("table_idx", T.IntegerType()),
     T.StructField("classes", T.ArrayType(T.StringType())),

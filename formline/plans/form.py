@@ -151,21 +151,36 @@ def approx_split_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_features(log: DataFrame, aliases: DataFrame, n: int = FORM_WINDOW,
                    id_col: str = "log_id", tiebreak: list | None = None,
-                   block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+                   block_rows: int = DEFAULT_BLOCK_ROWS,
+                   warmup: str = "backfill") -> tuple[DataFrame, DataFrame]:
     """Clean a match log into model features and its code dictionary.
 
     Opponents become canonical names; venue and result become 0/1 codes;
     opponent and club get dense codes from one shared dictionary; the eight
-    form metrics become back-filled means of the previous ``n`` rows per
-    club; ``row_index`` numbers rows by club, then date, then ``tiebreak``
-    (default: the id column).
+    form metrics become means of the previous ``n`` rows per club; with
+    ``warmup="backfill"`` missing means are back-filled from later rows,
+    with ``warmup="drop"`` rows lacking any of the eight means are dropped
+    (no value then comes from the row's own or a later match).
+    ``row_index`` numbers rows by club, then date, then ``tiebreak``
+    (default: the id column).  Codes are computed over the whole log.
     """
+    if warmup not in ("backfill", "drop"):
+        raise ValueError("warmup must be 'backfill' or 'drop'")
     tiebreak = tiebreak or [F.col(id_col).asc()]
     order = [F.col("match_date").asc_nulls_last(), *tiebreak]
     canonical = canonical_opponents(log, aliases)
     dictionary = code_dictionary(canonical, "opponent")
-    rolled = rolling_means(canonical, "club", order, FORM_METRICS, n,
-                           pos_col="row_index", block_rows=block_rows)
+    if warmup == "backfill":
+        rolled = rolling_means(canonical, "club", order, FORM_METRICS, n,
+                               pos_col="row_index", block_rows=block_rows)
+    else:
+        rolled = rolling_means(canonical, "club", order, FORM_METRICS, n, rolled_suffix=None,
+                               pos_col="row_index", block_rows=block_rows)
+        complete = F.lit(True)
+        for c in LAGGED:
+            complete = complete & F.col(c).isNotNull()
+        rolled = rolled.where(complete).withColumns(
+            {f"{m}_rolling": F.col(f"{m}_lagged") for m in FORM_METRICS})
     coded = attach_code(rolled, dictionary, "opponent", "opp_code", missing=-1)
     coded = attach_code(coded, dictionary, "club", "club_code")
     features = coded.withColumns({"venue": venue_code("venue"), "result": win_label("result")})
