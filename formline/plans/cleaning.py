@@ -105,3 +105,49 @@ def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical.agg(
         F.approx_count_distinct("opponent", rsd=0.005).cast("long").alias("opponents"),
         F.approx_count_distinct("club", rsd=0.005).cast("long").alias("clubs"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+# Opponents with whole-value aliases replaced.
+CANONICAL_OPPONENTS_SQL = """SELECT f.log_id, coalesce(a.canonical, f.opponent) AS opponent
+FROM fixture_log f LEFT JOIN name_aliases a ON f.opponent = a.alias"""
+# Venue codes.
+VENUE_CODES_SQL = """SELECT log_id,
+       CAST(CASE venue WHEN 'Home' THEN 0 WHEN 'Away' THEN 1 END AS INTEGER) AS venue_code
+FROM fixture_log"""
+# Win labels.
+WIN_LABELS_SQL = """SELECT log_id,
+       CAST(CASE WHEN result = 'W' THEN 1 WHEN result IN ('D', 'L') THEN 0 END AS INTEGER) AS win
+FROM fixture_log"""
+# Dense codes of canonical opponent names in byte order.
+CODE_DICTIONARY_SQL = f"""SELECT value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT opponent AS value FROM ({CANONICAL_OPPONENTS_SQL}) c
+      WHERE opponent IS NOT NULL) d"""
+# Opponent codes (-1 for a missing opponent).
+OPPONENT_CODES_SQL = f"""SELECT c.log_id, CAST(CASE WHEN c.opponent IS NULL THEN -1 ELSE d.code END AS INTEGER) AS opp_code
+FROM ({CANONICAL_OPPONENTS_SQL}) c LEFT JOIN ({CODE_DICTIONARY_SQL}) d ON c.opponent = d.value"""
+# Club codes from the same dictionary.
+CLUB_CODES_SQL = f"""SELECT f.log_id, CAST(d.code AS INTEGER) AS club_code
+FROM fixture_log f LEFT JOIN ({CODE_DICTIONARY_SQL}) d ON f.club = d.value"""
+# Clubs without a code.
+CLUBS_WITHOUT_CODE_SQL = f"""SELECT club, count(*) AS rows FROM fixture_log
+WHERE club NOT IN (SELECT value FROM ({CODE_DICTIONARY_SQL}) d)
+GROUP BY club"""
+# Canonical opponents that are no club.
+UNKNOWN_OPPONENTS_SQL = f"""SELECT opponent, count(*) AS rows FROM ({CANONICAL_OPPONENTS_SQL}) c
+WHERE opponent IS NOT NULL AND opponent NOT IN (SELECT club FROM fixture_log)
+GROUP BY opponent"""
+# Rows whose venue or result cannot be encoded.
+INVALID_CODE_VALUES_SQL = """SELECT log_id, venue, result,
+       list_filter([CASE WHEN venue IS NULL OR venue NOT IN ('Home', 'Away') THEN 'venue' END,
+                    CASE WHEN result IS NULL OR result NOT IN ('W', 'D', 'L') THEN 'result' END],
+                   lambda x: x IS NOT NULL) AS bad
+FROM fixture_log
+WHERE venue IS NULL OR venue NOT IN ('Home', 'Away') OR result IS NULL OR result NOT IN ('W', 'D', 'L')"""
+# Rows loaded more than once (equal in all columns but log_id and captured_at).
+REPEATED_LOG_ROWS_SQL = """SELECT min(log_id) AS first_log_id, count(*) AS rows, club, season, match_date, opponent
+FROM fixture_log
+GROUP BY row_index, match_date, comp, venue, result, gf, ga, opponent, xg, xga, poss, sh, sot,
+         sot_pct, g_per_sh, g_per_sot, season, club
+HAVING count(*) >= 2"""

@@ -312,3 +312,40 @@ SELECT CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) - floor(count(*) * 0.9) AS BIGINT) AS test_rows,
        max(CASE WHEN pos = floor(n * 0.9) THEN match_date END) AS first_test_date
 FROM o"""
+# The feature table: canonical opponents, codes, labels, back-filled form, row index.
+FEATURE_TABLE_SQL = """WITH c AS (
+  SELECT f.*, coalesce(a.canonical, f.opponent) AS canon
+  FROM fixture_log f LEFT JOIN name_aliases a ON f.opponent = a.alias),
+d AS (
+  SELECT value, row_number() OVER (ORDER BY value) - 1 AS code
+  FROM (SELECT DISTINCT canon AS value FROM c WHERE canon IS NOT NULL) v),
+r AS (""" + _rolling_sql(FORM_WINDOW) + """)
+SELECT c.log_id,
+       row_number() OVER (ORDER BY c.club, c.match_date ASC NULLS LAST, c.log_id) - 1 AS row_index,
+       c.match_date,
+       CAST(CASE c.venue WHEN 'Home' THEN 0 WHEN 'Away' THEN 1 END AS INTEGER) AS venue,
+       CAST(CASE WHEN c.result = 'W' THEN 1 WHEN c.result IN ('D', 'L') THEN 0 END AS INTEGER) AS result,
+       c.gf, c.ga, c.canon AS opponent, c.season,
+       CAST(CASE WHEN c.canon IS NULL THEN -1 ELSE od.code END AS INTEGER) AS opp_code,
+       CAST(cd.code AS INTEGER) AS club_code,
+       """ + ", ".join(f"r.{m}_rolling" for m in FORM_METRICS) + """,
+       c.club
+FROM c JOIN r ON c.log_id = r.log_id
+LEFT JOIN d od ON c.canon = od.value
+LEFT JOIN d cd ON c.club = cd.value"""
+_RULE_ROWS_SQL = """WITH t AS (""" + "SELECT * FROM (" + "{features}" + """) x),
+o AS (SELECT *, row_number() OVER (ORDER BY match_date ASC NULLS LAST, log_id) - 1 AS pos,
+             count(*) OVER () AS n FROM t),
+k AS (SELECT *, CASE WHEN gf_rolling IS NOT NULL AND ga_rolling IS NOT NULL
+                      AND gf_rolling > ga_rolling THEN 1 ELSE 0 END AS prediction
+      FROM o WHERE pos >= floor(n * 0.9) AND result IS NOT NULL)"""
+# Accuracy of the fixed rule 'win when recent goals for exceed goals against' on test rows.
+RULE_ACCURACY_SQL = (_RULE_ROWS_SQL.replace("{features}", FEATURE_TABLE_SQL)
+                     + "\nSELECT count(*) AS test_rows, avg(CASE WHEN prediction = result THEN 1.0 ELSE 0.0 END)"
+                       " AS accuracy FROM k")
+# Precision for wins of the same rule (0 when no win is predicted).
+RULE_PRECISION_SQL = (_RULE_ROWS_SQL.replace("{features}", FEATURE_TABLE_SQL)
+                      + "\nSELECT count(*) FILTER (WHERE prediction = 1) AS predicted_wins,"
+                        " count(*) FILTER (WHERE prediction = 1 AND result = 1) AS true_wins,"
+                        " coalesce(CAST(count(*) FILTER (WHERE prediction = 1 AND result = 1) AS DOUBLE)"
+                        " / nullif(count(*) FILTER (WHERE prediction = 1), 0), 0.0) AS precision FROM k")

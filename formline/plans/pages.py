@@ -213,3 +213,17 @@ def match_stats_join(spark: SparkSession, tables_dir: str) -> DataFrame:
                          shooting_rows(parsed.where(is_shooting_page())))
     return joined.select("url", "row_idx", "shooting_row", "match_date", "comp",
                          "sh", "sot", "sot_pct", "g_per_sh", "g_per_sot")
+
+
+# Reference SQL (DuckDB dialect).
+
+# Latest successful capture per URL.
+USABLE_CAPTURES_SQL = """SELECT url, capture_id, captured_at, html FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY captured_at DESC, capture_id DESC) AS r
+  FROM web_captures WHERE http_status = 200 AND html IS NOT NULL) t
+WHERE r = 1"""
+# URLs never captured successfully.
+FAILED_URLS_SQL = """SELECT url, count(*) AS fetches,
+       arg_max(http_status, (captured_at, capture_id)) AS latest_status
+FROM web_captures GROUP BY url
+HAVING count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL) = 0"""
