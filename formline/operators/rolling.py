@@ -12,8 +12,8 @@ of ``block_rows`` consecutive positions.  Windows run per (entity, block);
 the last ``n`` rows of each block are copied into the next block as a halo,
 so every lagged frame is complete.  Back-fill works inside a block with
 ``lead(...) IGNORE NULLS`` and carries across blocks through one small row
-per (entity, block).  All metrics share one window specification, hence one
-exchange and one sort.
+per (entity, block) built by a hash aggregate.  All metrics share one window
+specification, hence one exchange and one sort.
 """
 
 from __future__ import annotations
@@ -48,29 +48,41 @@ def _blocked(positioned: DataFrame, pos_col: str, block_rows: int, halo: int) ->
     return base.unionByName(tail)
 
 
-def _backfill(rows: DataFrame, entity: str, pos_col: str, fills: dict[str, str]) -> DataFrame:
-    """Replace nulls in each source column by the entity's next non-null value.
+def _present(col: str, pos_col: str) -> Column:
+    """(position, value) of a row whose value is present, else null."""
+    return F.when(F.col(col).isNotNull(), F.struct(F.col(pos_col).alias("p"), F.col(col).alias("v")))
 
-    ``rows`` must carry the block column; ``fills`` maps output to source.
+
+def _next_present(rows: DataFrame, base: DataFrame, entity: str, pos_col: str,
+                  sources: dict[str, str], window) -> DataFrame:
+    """Add ``_fl_nx_<key>``: (position, value) of the nearest present value at or
+    after each row among the entity's rows, and ``_fl_last``: the entity's
+    last position.
+
+    Inside a block this is ``lead(...) IGNORE NULLS`` over the same window as
+    the lagged means; across blocks it is carried by one small row per
+    (entity, block) computed with a hash aggregate over ``base``.
     """
-    w = Window.partitionBy(entity, _BLOCK).orderBy(pos_col)
-    nxt = {f"_fl_next_{out}": F.expr(f"lead(`{src}`) IGNORE NULLS").over(w)
-           for out, src in fills.items()}
-    rows = rows.withColumns(nxt)
-    firsts = (rows.groupBy(entity, _BLOCK)
-              .agg(*[F.min(F.when(F.col(src).isNotNull(), F.struct(F.col(pos_col), F.col(src))))
-                     [src].alias(f"_fl_first_{out}") for out, src in fills.items()]))
+    here = {f"_fl_nx_{k}": F.coalesce(
+        _present(src, pos_col),
+        F.expr(f"lead(CASE WHEN `{src}` IS NOT NULL THEN named_struct('p', `{pos_col}`, 'v', `{src}`) END)"
+               " IGNORE NULLS").over(window))
+        for k, src in sources.items()}
+    rows = rows.withColumns(here)
+    blocks = base.groupBy(entity, _BLOCK).agg(
+        F.max(pos_col).alias("_fl_blast"),
+        *[F.min(_present(src, pos_col)).alias(f"_fl_bfirst_{k}") for k, src in sources.items()])
     wb = Window.partitionBy(entity).orderBy(_BLOCK)
-    carry = firsts.select(
+    carry = blocks.select(
         F.col(entity).alias("_fl_ent"), F.col(_BLOCK).alias("_fl_blk"),
-        *[F.expr(f"lead(`_fl_first_{out}`) IGNORE NULLS").over(wb).alias(f"_fl_carry_{out}")
-          for out in fills])
+        F.max("_fl_blast").over(Window.partitionBy(entity)).alias("_fl_last"),
+        *[F.expr(f"lead(`_fl_bfirst_{k}`) IGNORE NULLS").over(wb).alias(f"_fl_carry_{k}")
+          for k in sources])
     joined = rows.join(carry, F.col(entity).eqNullSafe(F.col("_fl_ent"))
                        & (F.col(_BLOCK) == F.col("_fl_blk")), "left")
-    filled = {out: F.coalesce(F.col(src), F.col(f"_fl_next_{out}"), F.col(f"_fl_carry_{out}"))
-              for out, src in fills.items()}
-    drop = ["_fl_ent", "_fl_blk"] + [f"_fl_next_{o}" for o in fills] + [f"_fl_carry_{o}" for o in fills]
-    return joined.withColumns(filled).drop(*drop)
+    return joined.withColumns({f"_fl_nx_{k}": F.coalesce(F.col(f"_fl_nx_{k}"), F.col(f"_fl_carry_{k}"))
+                               for k in sources}).drop(
+        "_fl_ent", "_fl_blk", *[f"_fl_carry_{k}" for k in sources])
 
 
 def positioned_by_entity(df: DataFrame, entity: str, order: list[Column],
@@ -97,13 +109,26 @@ def rolling_means(df: DataFrame, entity: str, order: list[Column], metrics: list
     if positioned is None:
         positioned, _ = positioned_by_entity(df, entity, order, pos_col)
     clean = {f"_fl_val_{m}": missing_as_null(m) for m in metrics}
+    base = positioned.withColumns(clean).withColumn(
+        _BLOCK, F.floor(F.col(pos_col) / block_rows).cast("long"))
     rows = _blocked(positioned.withColumns(clean), pos_col, block_rows, n)
-    frame = Window.partitionBy(entity, _BLOCK).orderBy(pos_col).rowsBetween(-n, -1)
-    lagged = {f"{m}{lagged_suffix}": F.avg(F.col(f"_fl_val_{m}")).over(frame) for m in metrics}
-    rows = rows.withColumns(lagged).filter(~F.col(_HALO))
+    w = Window.partitionBy(entity, _BLOCK).orderBy(pos_col)
+    frame = w.rowsBetween(-n, -1)
+    rows = rows.withColumns({f"{m}{lagged_suffix}": F.avg(F.col(f"_fl_val_{m}")).over(frame)
+                             for m in metrics})
     if rolled_suffix is not None:
-        rows = _backfill(rows, entity, pos_col,
-                         {f"{m}{rolled_suffix}": f"{m}{lagged_suffix}" for m in metrics})
+        # A null lagged mean means the previous n values are all missing; the
+        # first later non-null mean is then the next present value v at or
+        # after this row (its window holds v alone), unless v is on the
+        # entity's last row, which no later row follows.
+        rows = _next_present(rows, base, entity, pos_col,
+                             {m: f"_fl_val_{m}" for m in metrics}, w)
+        rolled = {f"{m}{rolled_suffix}": F.coalesce(
+            F.col(f"{m}{lagged_suffix}"),
+            F.when(F.col(f"_fl_nx_{m}.p") != F.col("_fl_last"), F.col(f"_fl_nx_{m}.v")))
+            for m in metrics}
+        rows = rows.withColumns(rolled).drop(*[f"_fl_nx_{m}" for m in metrics], "_fl_last")
+    rows = rows.filter(~F.col(_HALO))
     return rows.drop(*clean.keys(), _BLOCK, _HALO)
 
 
@@ -115,5 +140,7 @@ def backfilled_values(df: DataFrame, entity: str, order: list[Column], metrics:
     positioned, _ = positioned_by_entity(df, entity, order, pos_col)
     clean = {f"_fl_val_{m}": missing_as_null(m) for m in metrics}
     rows = _blocked(positioned.withColumns(clean), pos_col, block_rows, 0)
-    rows = _backfill(rows, entity, pos_col, {f"{m}{suffix}": f"_fl_val_{m}" for m in metrics})
-    return rows.drop(*clean.keys(), _BLOCK, _HALO)
+    w = Window.partitionBy(entity, _BLOCK).orderBy(pos_col)
+    rows = _next_present(rows, rows, entity, pos_col, {m: f"_fl_val_{m}" for m in metrics}, w)
+    rows = rows.withColumns({f"{m}{suffix}": F.col(f"_fl_nx_{m}.v") for m in metrics})
+    return rows.drop(*clean.keys(), *[f"_fl_nx_{m}" for m in metrics], "_fl_last", _BLOCK, _HALO)
