@@ -45,10 +45,8 @@ class Crawl:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every usable season, club and shooting page, read once."""
-        wanted = P.is_season_page() | P.is_club_page() | P.is_shooting_page()
-        pages = usable_captures(self.captures).where(wanted)
-        return read_pages(pages, ["url"]).checkpoint(eager=True)
+        """Every usable page, read once (a chain may pass through any page)."""
+        return read_pages(usable_captures(self.captures), ["url"]).checkpoint(eager=True)
 
     @cached_property
     def club_pages(self) -> DataFrame:
