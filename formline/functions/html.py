@@ -70,7 +70,9 @@ class _Table:
         if self.row is None:
             self.open_row()
         self.close_cell()
-        self.cell = (tag, [], _span(attrs, "colspan"), _span(attrs, "rowspan"))
+        colspan = _span(attrs, "colspan") if "colspan" in attrs else 1
+        rowspan = _span(attrs, "rowspan") if "rowspan" in attrs else 1
+        self.cell = (tag, [], colspan, rowspan)
         self.row.append(self.cell)
 
 

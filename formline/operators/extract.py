@@ -52,6 +52,8 @@ _ARROW_ANCHOR = pa.struct([
 
 # Pages per output batch from a Python worker; pages are at most tens of kB.
 _PAGES_PER_BATCH = 128
+# Parse tasks per core (override with spark.formline.parseTasks).
+_TASKS_PER_CORE = 3
 
 
 def _reader(keep: list[str], want_tables: bool, want_anchors: bool, out_schema: pa.Schema):
@@ -84,7 +86,12 @@ def read_pages(pages: DataFrame, keep: list[str] | None = None, *,
     first, so only those cross into Python.
     """
     keep = keep or ["url"]
-    source = pages.select(*keep, "html")
+    spark = pages.sparkSession
+    tasks = int(spark.conf.get("spark.formline.parseTasks", "0")) or \
+        spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    # Reading pages is CPU-bound Python: spread the pages evenly over many
+    # tasks (an explicit count, which adaptive execution leaves as is).
+    source = pages.select(*keep, "html").repartition(tasks)
     spark_schema = T.StructType(
         [source.schema[name] for name in keep]
         + [T.StructField("tables", T.ArrayType(TABLE_TYPE)),
