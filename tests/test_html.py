@@ -74,8 +74,8 @@ def test_spark_selections(spark):
     got = [(r["url"], r["pos"], r["href"], r["target"]) for r in links.collect()]
     assert got == [("p1", 0, "/squads/1/Oak-Town-Stats",
                     "https://stats.example.net/squads/1/Oak-Town-Stats")]
-    prev = parsed.select(X.first_href("anchors", X.has_class("prev")).alias("h")).collect()
-    assert [r["h"] for r in prev] == ["/season/1", None, None]
+    prev = parsed.select("url", X.first_href("anchors", X.has_class("prev")).alias("h")).collect()
+    assert {r["url"]: r["h"] for r in prev} == {"p1": "/season/1", "p2": None, "p3": None}
 
 
 def test_typed_tables(spark):
