@@ -48,12 +48,17 @@ def _blocked(positioned: DataFrame, pos_col: str, block_rows: int, halo: int) ->
     return base.unionByName(tail)
 
 
-def _present(col: str, pos_col: str) -> Column:
-    """(position, value) of a row whose value is present, else null."""
-    return F.when(F.col(col).isNotNull(), F.struct(F.col(pos_col).alias("p"), F.col(col).alias("v")))
+_KEY = "_fl_key"
 
 
-def _next_present(rows: DataFrame, base: DataFrame, entity: str, pos_col: str,
+def _entity_key(entity: str) -> Column:
+    """The entity wrapped in a one-field struct: never null itself, and equal
+    for two null entities, so windows and the carry join can share a plain
+    equi-key and one hash partitioning."""
+    return F.struct(F.col(entity).alias("e"))
+
+
+def _next_present(rows: DataFrame, base: DataFrame, pos_col: str,
                   sources: dict[str, str], window) -> DataFrame:
     """Add ``_fl_nx_<key>``: (position, value) of the nearest present value at or
     after each row among the entity's rows, and ``_fl_last``: the entity's
@@ -61,28 +66,35 @@ def _next_present(rows: DataFrame, base: DataFrame, entity: str, pos_col: str,
 
     Inside a block this is ``lead(...) IGNORE NULLS`` over the same window as
     the lagged means; across blocks it is carried by one small row per
-    (entity, block) computed with a hash aggregate over ``base``.
+    (entity, block), built with a hash aggregate over ``base``.
     """
+    def present(src):
+        return F.when(F.col(src).isNotNull(), F.struct(F.col(pos_col).alias("p"), F.col(src).alias("v")))
+
     here = {f"_fl_nx_{k}": F.coalesce(
-        _present(src, pos_col),
+        present(src),
         F.expr(f"lead(CASE WHEN `{src}` IS NOT NULL THEN named_struct('p', `{pos_col}`, 'v', `{src}`) END)"
                " IGNORE NULLS").over(window))
         for k, src in sources.items()}
     rows = rows.withColumns(here)
-    blocks = base.groupBy(entity, _BLOCK).agg(
-        F.max(pos_col).alias("_fl_blast"),
-        *[F.min(_present(src, pos_col)).alias(f"_fl_bfirst_{k}") for k, src in sources.items()])
-    wb = Window.partitionBy(entity).orderBy(_BLOCK)
+    aggs = [F.max(pos_col).alias("_fl_blast")]
+    for k, src in sources.items():
+        first_pos = F.when(F.col(src).isNotNull(), F.col(pos_col))
+        aggs += [F.min(first_pos).alias(f"_fl_bp_{k}"), F.min_by(F.col(src), first_pos).alias(f"_fl_bv_{k}")]
+    blocks = base.groupBy(_KEY, _BLOCK).agg(*aggs).withColumns({
+        f"_fl_bfirst_{k}": F.when(F.col(f"_fl_bp_{k}").isNotNull(), F.struct(
+            F.col(f"_fl_bp_{k}").alias("p"), F.col(f"_fl_bv_{k}").alias("v"))) for k in sources})
+    wb = Window.partitionBy(_KEY).orderBy(_BLOCK)
     carry = blocks.select(
-        F.col(entity).alias("_fl_ent"), F.col(_BLOCK).alias("_fl_blk"),
-        F.max("_fl_blast").over(Window.partitionBy(entity)).alias("_fl_last"),
+        F.col(_KEY).alias("_fl_ckey"), F.col(_BLOCK).alias("_fl_cblk"),
+        F.max("_fl_blast").over(Window.partitionBy(_KEY)).alias("_fl_last"),
         *[F.expr(f"lead(`_fl_bfirst_{k}`) IGNORE NULLS").over(wb).alias(f"_fl_carry_{k}")
           for k in sources])
-    joined = rows.join(carry, F.col(entity).eqNullSafe(F.col("_fl_ent"))
-                       & (F.col(_BLOCK) == F.col("_fl_blk")), "left")
+    joined = rows.join(carry, (F.col(_KEY) == F.col("_fl_ckey"))
+                       & (F.col(_BLOCK) == F.col("_fl_cblk")), "left")
     return joined.withColumns({f"_fl_nx_{k}": F.coalesce(F.col(f"_fl_nx_{k}"), F.col(f"_fl_carry_{k}"))
                                for k in sources}).drop(
-        "_fl_ent", "_fl_blk", *[f"_fl_carry_{k}" for k in sources])
+        "_fl_ckey", "_fl_cblk", *[f"_fl_carry_{k}" for k in sources])
 
 
 def positioned_by_entity(df: DataFrame, entity: str, order: list[Column],
@@ -109,10 +121,11 @@ def rolling_means(df: DataFrame, entity: str, order: list[Column], metrics: list
     if positioned is None:
         positioned, _ = positioned_by_entity(df, entity, order, pos_col)
     clean = {f"_fl_val_{m}": missing_as_null(m) for m in metrics}
+    clean[_KEY] = _entity_key(entity)
     base = positioned.withColumns(clean).withColumn(
         _BLOCK, F.floor(F.col(pos_col) / block_rows).cast("long"))
     rows = _blocked(positioned.withColumns(clean), pos_col, block_rows, n)
-    w = Window.partitionBy(entity, _BLOCK).orderBy(pos_col)
+    w = Window.partitionBy(_KEY, _BLOCK).orderBy(pos_col)
     frame = w.rowsBetween(-n, -1)
     rows = rows.withColumns({f"{m}{lagged_suffix}": F.avg(F.col(f"_fl_val_{m}")).over(frame)
                              for m in metrics})
@@ -121,8 +134,7 @@ def rolling_means(df: DataFrame, entity: str, order: list[Column], metrics: list
         # first later non-null mean is then the next present value v at or
         # after this row (its window holds v alone), unless v is on the
         # entity's last row, which no later row follows.
-        rows = _next_present(rows, base, entity, pos_col,
-                             {m: f"_fl_val_{m}" for m in metrics}, w)
+        rows = _next_present(rows, base, pos_col, {m: f"_fl_val_{m}" for m in metrics}, w)
         rolled = {f"{m}{rolled_suffix}": F.coalesce(
             F.col(f"{m}{lagged_suffix}"),
             F.when(F.col(f"_fl_nx_{m}.p") != F.col("_fl_last"), F.col(f"_fl_nx_{m}.v")))
@@ -139,8 +151,9 @@ def backfilled_values(df: DataFrame, entity: str, order: list[Column], metrics:
     non-missing value in order; trailing gaps stay null."""
     positioned, _ = positioned_by_entity(df, entity, order, pos_col)
     clean = {f"_fl_val_{m}": missing_as_null(m) for m in metrics}
+    clean[_KEY] = _entity_key(entity)
     rows = _blocked(positioned.withColumns(clean), pos_col, block_rows, 0)
-    w = Window.partitionBy(entity, _BLOCK).orderBy(pos_col)
-    rows = _next_present(rows, rows, entity, pos_col, {m: f"_fl_val_{m}" for m in metrics}, w)
+    w = Window.partitionBy(_KEY, _BLOCK).orderBy(pos_col)
+    rows = _next_present(rows, rows, pos_col, {m: f"_fl_val_{m}" for m in metrics}, w)
     rows = rows.withColumns({f"{m}{suffix}": F.col(f"_fl_nx_{m}.v") for m in metrics})
     return rows.drop(*clean.keys(), *[f"_fl_nx_{m}" for m in metrics], "_fl_last", _BLOCK, _HALO)
