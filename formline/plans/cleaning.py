@@ -99,12 +99,19 @@ def repeated_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("first_log_id", "rows", "club", "season", "match_date", "opponent")
 
 
+HLL_RSD = 0.0065
+
+
 def approx_distinct_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimates of distinct canonical opponents and clubs."""
+    """HyperLogLog estimates of distinct canonical opponents and clubs.
+
+    rsd 0.0065 gives 2^15 registers (standard error about 0.61%), so a 2%
+    error bound is more than three standard errors wide.
+    """
     canonical = canonical_log(spark, tables_dir)
     return canonical.agg(
-        F.approx_count_distinct("opponent", rsd=0.005).cast("long").alias("opponents"),
-        F.approx_count_distinct("club", rsd=0.005).cast("long").alias("clubs"))
+        F.approx_count_distinct("opponent", rsd=HLL_RSD).cast("long").alias("opponents"),
+        F.approx_count_distinct("club", rsd=HLL_RSD).cast("long").alias("clubs"))
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
