@@ -31,11 +31,12 @@ def test_only_page_reading_runs_python(spark, sf001):
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = _plan(pages.fixtures_tables(spark, sf001))
-    scan = plan[plan.index("DataFilters"):]
+    scan = plan[plan.index("PushedFilters"):]
     # The status test and the page-kind filter on url both reach the Parquet scan,
     # below the per-URL aggregate.
-    assert "(http_status" in scan and "= 200)" in scan and "Contains(u" in scan
+    assert "EqualTo(http_status,200)" in scan and "StringContains(url,/en/squads/)" in scan
 
 
 def test_rolling_does_not_depend_on_partitioning(spark):
