@@ -33,19 +33,30 @@ VISIT_KEY = ["start_id", "hop", "link_pos"]
 class Crawl:
     """The crawl of one set of captures from one set of start pages."""
 
-    def __init__(self, captures: DataFrame, starts: DataFrame):
+    def __init__(self, captures: DataFrame | None, starts: DataFrame,
+                 parsed: DataFrame | None = None):
+        """``parsed`` (url, tables, anchors), when given, holds the already read
+        usable page of every URL and replaces reading ``captures``."""
+        if captures is None and parsed is None:
+            raise ValueError("give captures or parsed pages")
         self.captures = captures
         self.starts = starts
+        self.spark = starts.sparkSession
+        self._parsed = parsed
 
     # -- pages ------------------------------------------------------------------
     @cached_property
     def usable_urls(self) -> DataFrame:
+        if self._parsed is not None:
+            return self._parsed.select("url").distinct().checkpoint(eager=True)
         return (self.captures.where(is_success()).select("url").distinct()
                 .checkpoint(eager=True))
 
     @cached_property
     def parsed(self) -> DataFrame:
         """Every usable page, read once (a chain may pass through any page)."""
+        if self._parsed is not None:
+            return self._parsed.select("url", "tables", "anchors")
         return read_pages(usable_captures(self.captures), ["url"]).checkpoint(eager=True)
 
     @cached_property

@@ -59,7 +59,7 @@ def build_log_resumable(crawl: Crawl, out_dir: str, stop_after: int | None = Non
     ends the run after that many batches (used to exercise resuming).
     Returns True once every batch is done.
     """
-    spark = crawl.captures.sparkSession
+    spark = crawl.spark
     done = _finished_batches(spark, out_dir)
     log = crawl.log(with_visit=True).withColumn("_fl_batch", _visit_batch())
     visits = crawl.visits.withColumn("_fl_batch", _visit_batch())
@@ -139,7 +139,7 @@ def merge_visits(stored: DataFrame, fresh: DataFrame, fresh_visits: DataFrame) -
 
 def upsert_match_log(stored_path: str, crawl: Crawl, out_path: str) -> DataFrame:
     """Merge a fresh crawl into the log stored at ``stored_path``; write to ``out_path``."""
-    spark = crawl.captures.sparkSession
+    spark = crawl.spark
     stored = spark.read.parquet(stored_path)
     merged = merge_visits(stored, crawl.log(with_visit=True), crawl.visits)
     merged.write.mode("errorifexists").parquet(out_path)

@@ -85,20 +85,32 @@ class LatestCapturesStream:
 
 
 class CapturesToLogStream:
-    """The match log, rebuilt from the latest captures whenever usable pages change."""
+    """The match log, rebuilt from the latest read copy of every page.
 
-    def __init__(self, starts: DataFrame, store: str, latest: str, table: str,
+    Each successful capture is read (parsed) once, when it arrives, and
+    stored with its capture id.  Per micro-batch the crawl runs over the
+    latest stored copy of each URL, so a page that arrives before the page
+    linking to it, or a re-capture that replaces an older copy, is used
+    exactly as a batch crawl would use it.
+    """
+
+    def __init__(self, starts: DataFrame, store: str, table: str,
                  buckets: int = DEFAULT_BUCKETS):
-        self.starts = starts
-        self.latest = LatestCapturesStream(store, latest, buckets)
-        self.table = table
+        self.starts, self.store, self.table, self.buckets = starts, store, table, buckets
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.latest.update(batch, batch_id):
+        ok = batch.where(is_success()).select("capture_id", "url", "captured_at", "html")
+        read = read_pages(ok, ["capture_id", "url", "captured_at"]).withColumn(
+            BUCKET, bucket_of("url", buckets=self.buckets))
+        append_batch(read, self.store, batch_id)
+        if not touched_buckets(read):
             return
         spark = batch.sparkSession
-        pages = self.latest.read(spark).withColumn("http_status", F.lit(200))
-        Crawl(pages, self.starts).log().write.mode("overwrite").parquet(self.table)
+        stored = spark.read.parquet(self.store)
+        latest = stored.groupBy("url").agg(
+            F.max(F.struct("captured_at", "capture_id")).capture_id.alias("capture_id"))
+        pages = stored.join(latest, ["url", "capture_id"], "left_semi")
+        Crawl(None, self.starts, parsed=pages).log().write.mode("overwrite").parquet(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.table).select(*LOG_COLUMNS)
