@@ -137,10 +137,46 @@ def merge_visits(stored: DataFrame, fresh: DataFrame, fresh_visits: DataFrame) -
     return keep.unionByName(replace)
 
 
-def upsert_match_log(stored_path: str, crawl: Crawl, out_path: str) -> DataFrame:
-    """Merge a fresh crawl into the log stored at ``stored_path``; write to ``out_path``."""
-    spark = crawl.spark
-    stored = spark.read.parquet(stored_path)
-    merged = merge_visits(stored, crawl.log(with_visit=True), crawl.visits)
-    merged.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+def latest_read_pages(stored: DataFrame) -> DataFrame:
+    """From stored read pages (url, capture_id, captured_at, tables, anchors),
+    the latest copy of each URL (ties to the larger capture_id)."""
+    latest = stored.groupBy("url").agg(
+        F.max(F.struct("captured_at", "capture_id")).capture_id.alias("capture_id"))
+    return stored.join(latest, ["url", "capture_id"], "left_semi")
+
+
+class MatchLogStore:
+    """A stored match log kept current as batches of captures arrive.
+
+    Every successful capture is read once, when its batch arrives, and kept
+    in a page store.  After each batch the crawl runs over the latest read
+    copy of every URL, and the stored log is merged by visit: a visit whose
+    rows changed is replaced, a visit no longer reached is removed, and an
+    unchanged visit keeps its rows.  Each batch writes a new version of the
+    log, so a failed batch leaves the previous version intact.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, starts: DataFrame):
+        self.spark, self.root, self.starts = spark, root, starts
+        self.version = 0
+
+    def add_captures(self, captures: DataFrame) -> DataFrame:
+        from formline.operators.captures import is_success
+        from formline.operators.extract import read_pages
+        ok = captures.where(is_success()).select("capture_id", "url", "captured_at", "html")
+        self.version += 1
+        read_pages(ok, ["capture_id", "url", "captured_at"]).write.mode("overwrite").parquet(
+            f"{self.root}/pages/batch={self.version}")
+        pages = latest_read_pages(self.spark.read.parquet(f"{self.root}/pages"))
+        crawl = Crawl(None, self.starts, parsed=pages)
+        fresh = crawl.log(with_visit=True)
+        out = f"{self.root}/log/v={self.version}"
+        if self.version == 1:
+            fresh.write.mode("overwrite").parquet(out)
+        else:
+            stored = self.spark.read.parquet(f"{self.root}/log/v={self.version - 1}")
+            merge_visits(stored, fresh, crawl.visits).write.mode("overwrite").parquet(out)
+        return self.current()
+
+    def current(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/log/v={self.version}").select(*LOG_COLUMNS)

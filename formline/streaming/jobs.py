@@ -11,6 +11,7 @@ from formline.plans.crawl import LOG_COLUMNS, Crawl
 from formline.plans.form import FEATURE_COLUMNS, FORM_WINDOW, build_features, rolling_form_of
 from formline.plans.pages import is_season_page
 from formline.plans.profile import PROFILE_COLUMNS, profiles
+from formline.plans.storage import latest_read_pages
 from formline.operators.extract import read_pages
 from formline.plans.pages import season_table_rows
 from formline.sources.tables import FIXTURE_LOG
@@ -106,10 +107,7 @@ class CapturesToLogStream:
         if not touched_buckets(read):
             return
         spark = batch.sparkSession
-        stored = spark.read.parquet(self.store)
-        latest = stored.groupBy("url").agg(
-            F.max(F.struct("captured_at", "capture_id")).capture_id.alias("capture_id"))
-        pages = stored.join(latest, ["url", "capture_id"], "left_semi")
+        pages = latest_read_pages(spark.read.parquet(self.store))
         Crawl(None, self.starts, parsed=pages).log().write.mode("overwrite").parquet(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from formline.plans.crawl import Crawl
-from formline.plans.storage import build_log_resumable, merge_visits, read_resumable_log
+from formline.plans.storage import (MatchLogStore, build_log_resumable, merge_visits,
+                                     read_resumable_log)
 
 SITE = "https://stats.example.net"
 S0 = f"{SITE}/en/comps/1/2024-2025/Test-League-Stats"
@@ -118,3 +119,16 @@ def test_merge_replaces_changed_visits_only(spark, crawl):
     cols = [c for c in merged.columns if c != "link_pos"]
     assert sorted(tuple(r) for r in merged.select(*cols).collect()) == sorted(
         tuple(r) for r in later.log().select(*cols).collect())
+
+
+def test_log_store_two_batches_equal_one_crawl(spark, tmp_path):
+    later_club_b = (9, B, T0 + dt.timedelta(days=2), 200,
+                    FIXTURES + f'<a href="{A_SHOOT[len(SITE):]}">s</a>')
+    everything = captures(spark, extra=[later_club_b])
+    store = MatchLogStore(spark, str(tmp_path / "store"), starts(spark))
+    first = store.add_captures(everything.where(F.col("capture_id") != 9))
+    assert sorted(map(tuple, first.collect())) == sorted(
+        map(tuple, Crawl(captures(spark), starts(spark)).log().collect()))
+    merged = store.add_captures(everything.where(F.col("capture_id") == 9))
+    assert sorted(map(tuple, merged.collect())) == sorted(
+        map(tuple, Crawl(everything, starts(spark)).log().collect()))
