@@ -49,3 +49,17 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("nullValue", "\u0000").option("emptyValue", "")
             .option("enforceSchema", "false")
             .csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV written in this format by any writer.
+
+    With ``schema`` the types are declared (and malformed fields raise);
+    without it Spark infers them, which costs an extra pass over the files
+    and is meant for exploration only.  A leading unnamed column arrives as
+    ``_c0``.
+    """
+    reader = spark.read.options(**_COMMON).option("multiLine", "true")
+    if schema is not None:
+        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    return reader.option("inferSchema", "true").csv(path)
