@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.codes import parse_date, parse_double, parse_long, parse_score
+from formline.functions.names import absolute_url, name_from_url
 from formline.operators import extract as X
 from formline.operators.captures import failed_urls, usable_captures
 from formline.sources.tables import web_captures
@@ -111,14 +112,12 @@ def club_link_rows(parsed_season_pages: DataFrame, keep: list[str] | None = None
 def shooting_link_rows(parsed_club_pages: DataFrame) -> DataFrame:
     """Each club page's first link to its shooting log (null when absent)."""
     href = X.first_href("anchors", X.href_contains(SHOOTING_MARK))
-    from formline.functions.names import absolute_url
     return parsed_club_pages.select("url", href.alias("href"), absolute_url(href).alias("target"))
 
 
 def prev_link_rows(parsed_pages: DataFrame) -> DataFrame:
     """Each page's first 'previous season' link, made absolute (absent rows dropped)."""
     href = X.first_href("anchors", X.has_class(PREV_CLASS))
-    from formline.functions.names import absolute_url
     return (parsed_pages.select("url", absolute_url(href).alias("prev_url"))
             .where(F.col("prev_url").isNotNull()))
 
@@ -165,7 +164,6 @@ def links_containing_squads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def club_names_from_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each linked club's full name, derived from its page URL."""
-    from formline.functions.names import name_from_url
     targets = club_links(spark, tables_dir).select("target").distinct()
     return targets.select("target", name_from_url("target").alias("club"))
 

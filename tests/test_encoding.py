@@ -1,7 +1,5 @@
 """Canonical names, value encodings and shared codes."""
 
-from pyspark.sql import functions as F
-
 from formline.functions.codes import venue_code, win_label
 from formline.functions.names import absolute_url, name_from_url, strip_marker
 from formline.operators.encoding import attach_code, canonical_opponents, code_dictionary
