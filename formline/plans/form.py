@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formline.functions.codes import venue_code, win_label
 from formline.operators.encoding import attach_code, canonical_opponents, code_dictionary
 from formline.operators.ordering import date_then_id, split_point, with_positions
-from formline.operators.rolling import (DEFAULT_BLOCK_ROWS, FORM_METRICS,
+from formline.operators.rolling import (DEFAULT_BLOCK_ROWS, FORM_METRICS, missing_as_null,
                                         backfilled_values, rolling_means)
 from formline.session import work_path
 from formline.sources.tables import fixture_log, name_aliases
@@ -349,3 +349,38 @@ RULE_PRECISION_SQL = (_RULE_ROWS_SQL.replace("{features}", FEATURE_TABLE_SQL)
                         " count(*) FILTER (WHERE prediction = 1 AND result = 1) AS true_wins,"
                         " coalesce(CAST(count(*) FILTER (WHERE prediction = 1 AND result = 1) AS DOUBLE)"
                         " / nullif(count(*) FILTER (WHERE prediction = 1), 0), 0.0) AS precision FROM k")
+
+
+def current_form_of(log: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
+    """Each club's form going into its next match: means of the eight metrics
+    over its last ``n`` rows (club rows ordered by date, undated last, then
+    log_id; missing values take a slot but are left out of the mean).
+
+    The club's last position comes from a hash aggregate, so a hot club is
+    not funnelled into one task, and at most ``n`` rows per club reach the
+    final average.
+    """
+    order = [F.col("club").asc_nulls_last(), *date_then_id("match_date", "log_id")]
+    rows = log.select("log_id", "club", "match_date",
+                      *[missing_as_null(m).alias(m) for m in FORM_METRICS])
+    positioned, _ = with_positions(rows, order, "_fl_pos")
+    last = positioned.groupBy("club").agg(F.max("_fl_pos").alias("_fl_last"))
+    recent = (positioned.join(last, positioned["club"].eqNullSafe(last["club"]), "inner")
+              .drop(last["club"]).where(F.col("_fl_pos") > F.col("_fl_last") - n))
+    return recent.groupBy("club").agg(
+        F.count(F.lit(1)).alias("matches"), F.max("match_date").alias("last_match_date"),
+        *[F.avg(m).alias(f"{m}_form") for m in FORM_METRICS])
+
+
+def club_current_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every club's form over its last eight matches, for predicting its next one."""
+    return current_form_of(fixture_log(spark, tables_dir))
+
+
+# Each club's means over its last eight rows (the form going into its next match).
+CLUB_CURRENT_FORM_SQL = """WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY club ORDER BY match_date DESC NULLS FIRST, log_id DESC) AS back
+  FROM fixture_log)
+SELECT club, count(*) AS matches, max(match_date) AS last_match_date,
+       """ + ",\n       ".join(f"avg({_metric_sql(m)}) AS {m}_form" for m in FORM_METRICS) + """
+FROM r WHERE back <= 8 GROUP BY club"""
