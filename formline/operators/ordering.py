@@ -4,9 +4,11 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into a
 single task.  Instead the rows are range-partitioned and sorted by the full
 order (Spark samples the sort keys, so one hot value of a leading column is
 still spread over many partitions), each row is tagged with its partition
-and its sequence number inside it, the tagged rows are checkpointed so the
-layout is fixed, and a row's global position is its partition's offset plus
-its sequence number.  Only one count per partition reaches the driver.
+and its sequence number inside it, the tagged rows are written once as a Parquet
+table under the shared checkpoint folder (so the tags are fixed and lineage
+is cut), and a row's global position is its partition's offset plus its
+sequence number.  Only one count per partition reaches the driver, computed
+from the single partition column of that table.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formline.session import work_path
+
 _PART = "_fl_part"
 _SEQ = "_fl_seq"
 
@@ -30,7 +34,7 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos"
     tagged = (df.orderBy(*order)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "positions")
     counts = sorted((r[0], r[1]) for r in tagged.groupBy(_PART).count().collect())
     offsets, total = [], 0
     for part, n in counts:
@@ -46,6 +50,18 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos"
     return positioned, total
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` but stores compressed columns, so
+    later reads of a few columns stay cheap.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def split_point(total: int, fraction: float) -> int:
     """Rows before this position train: floor(total * fraction) in double precision."""
     return int(math.floor(float(total) * float(fraction)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from formline.functions.names import name_from_url
 from formline.operators.captures import is_success, latest_status, usable_captures
 from formline.operators.extract import first_table_with_text, read_pages
+from formline.operators.ordering import materialize
 from formline.plans import pages as P
 from formline.session import work_path
 from formline.sources.tables import crawl_starts, web_captures
@@ -58,7 +59,7 @@ class Crawl:
         """Every usable page, read once (a chain may pass through any page)."""
         if self._parsed is not None:
             return self._parsed.select("url", "tables", "anchors")
-        return read_pages(usable_captures(self.captures), ["url"]).checkpoint(eager=True)
+        return materialize(read_pages(usable_captures(self.captures), ["url"]), "read_pages")
 
     @cached_property
     def club_pages(self) -> DataFrame:

@@ -140,21 +140,26 @@ class FeatureTableStream:
 
 
 class SeasonProfileStream:
-    """Season profiles, replaced page by page as season pages are re-captured."""
+    """Season profiles, replaced page by page as season pages are re-captured.
+
+    Each successful season-page capture is read once, on arrival, and kept
+    with its capture id; a touched bucket's profiles are rebuilt from the
+    latest read copy of each of its pages.
+    """
 
     def __init__(self, store: str, table: str, buckets: int = DEFAULT_BUCKETS):
         self.store, self.table, self.buckets = store, table, buckets
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ok = (batch.where(is_success() & is_season_page())
-              .select("capture_id", "url", "captured_at", "http_status", "html")
-              .withColumn(BUCKET, bucket_of("url", buckets=self.buckets)))
-        append_batch(ok, self.store, batch_id)
-        touched = touched_buckets(ok)
+              .select("capture_id", "url", "captured_at", "html"))
+        read = read_pages(ok, ["capture_id", "url", "captured_at"], anchors=False).withColumn(
+            BUCKET, bucket_of("url", buckets=self.buckets))
+        append_batch(read, self.store, batch_id)
+        touched = touched_buckets(read)
         if not touched:
             return
-        seen = read_store(batch.sparkSession, self.store, touched)
-        pages = read_pages(usable_captures(seen), ["url"], anchors=False)
+        pages = latest_read_pages(read_store(batch.sparkSession, self.store, touched))
         rows = profiles(season_table_rows(pages)).withColumn(
             BUCKET, bucket_of("url", buckets=self.buckets))
         replace_buckets(rows, self.table, touched)
