@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formline.operators.captures import is_success
+from formline.operators.captures import is_success, usable_captures
 from formline.operators.extract import read_pages
-from formline.plans.crawl import LOG_COLUMNS, Crawl, crawl_of
+from formline.plans.crawl import LOG_COLUMNS, Crawl
 from formline.plans.form import FEATURE_COLUMNS, feature_table_of
 from formline.session import work_path
 from formline.sources.csv import INDEX_FIELD, read_indexed_csv, write_indexed_csv
-from formline.sources.tables import FIXTURE_LOG, fixture_log
+from formline.sources.tables import FIXTURE_LOG, crawl_starts, fixture_log, web_captures
 
 FEATURE_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("row_index", T.LongType()),
@@ -50,18 +50,24 @@ def _visit_batch() -> F.Column:
     return F.pmod(F.xxhash64("start_id", "hop", "link_pos"), F.lit(VISIT_BATCHES))
 
 
-def build_log_resumable(crawl: Crawl, out_dir: str, stop_after: int | None = None) -> bool:
+def build_log_resumable(captures: DataFrame, starts: DataFrame, out_dir: str,
+                        stop_after: int | None = None) -> bool:
     """Build the match log in visit batches, recording each finished batch.
 
-    Each batch's rows are written to their own folder, then a progress
-    record listing the batch's visits (start_id, hop, link position,
-    club_url) is written.  A rerun with the same ``out_dir`` skips batches
-    that have a progress record and redoes (overwrites) any other, so a
-    stop at any point neither loses nor repeats visits.  ``stop_after``
-    ends the run after that many batches (used to exercise resuming).
-    Returns True once every batch is done.
+    The read pages are written once to ``out_dir/pages`` and reused by any
+    rerun, so a restart does not read pages again.  Each batch's rows are
+    written to their own folder, then a progress record listing the batch's
+    visits (start_id, hop, link position, club_url) is written.  A rerun
+    with the same ``out_dir`` skips batches that have a progress record and
+    redoes (overwrites) any other, so a stop at any point neither loses nor
+    repeats visits.  ``stop_after`` ends the run after that many batches
+    (used to exercise resuming).  Returns True once every batch is done.
     """
-    spark = crawl.spark
+    spark = starts.sparkSession
+    pages = f"{out_dir}/pages"
+    if not _exists(spark, f"{pages}/_SUCCESS"):
+        read_pages(usable_captures(captures), ["url"]).write.mode("overwrite").parquet(pages)
+    crawl = Crawl(None, starts, parsed=spark.read.parquet(pages))
     done = _finished_batches(spark, out_dir)
     log = crawl.log(with_visit=True).withColumn("_fl_batch", _visit_batch())
     visits = crawl.visits.withColumn("_fl_batch", _visit_batch())
@@ -80,6 +86,12 @@ def build_log_resumable(crawl: Crawl, out_dir: str, stop_after: int | None = Non
     return True
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def _finished_batches(spark: SparkSession, out_dir: str) -> set[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -106,7 +118,7 @@ def read_resumable_log(spark: SparkSession, out_dir: str) -> DataFrame:
 def match_log_resumable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the match log as a restartable job and return the finished log."""
     out = work_path(spark, "match_log_resumable")
-    finished = build_log_resumable(crawl_of(spark, tables_dir), out)
+    finished = build_log_resumable(web_captures(spark, tables_dir), crawl_starts(spark, tables_dir), out)
     assert finished
     return read_resumable_log(spark, out)
 

@@ -103,9 +103,9 @@ def test_skipped_visits_and_frontier(crawl):
 
 def test_resumable_build_equals_one_shot(spark, crawl, tmp_path):
     out = str(tmp_path / "log")
-    assert not build_log_resumable(crawl, out, stop_after=1)
-    assert not build_log_resumable(crawl, out, stop_after=1)
-    assert build_log_resumable(crawl, out)
+    assert not build_log_resumable(captures(spark), starts(spark), out, stop_after=1)
+    assert not build_log_resumable(captures(spark), starts(spark), out, stop_after=1)
+    assert build_log_resumable(captures(spark), starts(spark), out)
     got = sorted(tuple(r) for r in read_resumable_log(spark, out).collect())
     assert got == sorted(tuple(r) for r in crawl.log().collect())
 
