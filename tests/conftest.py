@@ -21,5 +21,5 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root):
+def sf_0_01(data_root):
     return os.path.join(data_root, "sf0.01")

@@ -40,10 +40,10 @@ def test_forest_learns_separable_rows(spark):
     assert scores(predict(model, test)).first().accuracy >= 0.95
 
 
-def test_holdout_quality_on_tables(spark, sf001):
+def test_holdout_quality_on_tables(spark, sf_0_01):
     from formline.plans import modeling
     from formline.plans.form import feature_table_of
-    features, dictionary = feature_table_of(spark, sf001)
+    features, dictionary = feature_table_of(spark, sf_0_01)
     holdout = modeling.Holdout(features, dictionary)
     report = holdout.report().first()
     non_wins = holdout.test.agg(F.avg((F.col("label") == 0).cast("double"))).first()[0]

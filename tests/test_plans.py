@@ -17,22 +17,22 @@ def _plan(df):
 @pytest.mark.parametrize("job", [form.rolling_form, form.row_numbering, form.time_order,
                                  form.chronological_split, cleaning.opponent_codes,
                                  cleaning.repeated_log_rows])
-def test_log_jobs_stay_distributed_and_in_the_jvm(spark, sf001, job):
-    plan = _plan(job(spark, sf001))
+def test_log_jobs_stay_distributed_and_in_the_jvm(spark, sf_0_01, job):
+    plan = _plan(job(spark, sf_0_01))
     assert "SinglePartition" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
         assert python_node not in plan
 
 
-def test_only_page_reading_runs_python(spark, sf001):
-    plan = _plan(pages.fixtures_tables(spark, sf001))
+def test_only_page_reading_runs_python(spark, sf_0_01):
+    plan = _plan(pages.fixtures_tables(spark, sf_0_01))
     assert "PythonMapInArrow" in plan or "MapInArrow" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
+def test_scan_prunes_columns_and_pushes_filters(spark, sf_0_01):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = _plan(pages.fixtures_tables(spark, sf001))
+    plan = _plan(pages.fixtures_tables(spark, sf_0_01))
     scan = plan[plan.index("PushedFilters"):]
     # The status test and the page-kind filter on url both reach the Parquet scan,
     # below the per-URL aggregate.
