@@ -10,7 +10,7 @@ from formline.operators.captures import is_success, usable_captures
 from formline.operators.extract import read_pages
 from formline.plans.crawl import LOG_COLUMNS, Crawl
 from formline.plans.form import FEATURE_COLUMNS, feature_table_of
-from formline.session import work_path
+from formline.session import path_exists, work_path
 from formline.sources.csv import INDEX_FIELD, read_indexed_csv, write_indexed_csv
 from formline.sources.tables import FIXTURE_LOG, crawl_starts, fixture_log, web_captures
 
@@ -65,7 +65,7 @@ def build_log_resumable(captures: DataFrame, starts: DataFrame, out_dir: str,
     """
     spark = starts.sparkSession
     pages = f"{out_dir}/pages"
-    if not _exists(spark, f"{pages}/_SUCCESS"):
+    if not path_exists(spark, f"{pages}/_SUCCESS"):
         read_pages(usable_captures(captures), ["url"]).write.mode("overwrite").parquet(pages)
     crawl = Crawl(None, starts, parsed=spark.read.parquet(pages))
     done = _finished_batches(spark, out_dir)
@@ -86,12 +86,6 @@ def build_log_resumable(captures: DataFrame, starts: DataFrame, out_dir: str,
     return True
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
 def _finished_batches(spark: SparkSession, out_dir: str) -> set[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

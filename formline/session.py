@@ -74,3 +74,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one output."""
     root = checkpoint_dir(spark)
     return f"{root.rstrip('/')}/formline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system ``path`` names."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -1,14 +1,18 @@
 """Structured Streaming jobs that keep the batch tables current.
 
-Every job follows one pattern, run from ``foreachBatch``:
+Every job runs from ``foreachBatch`` and keeps its state in tables split
+into hash buckets of the job's key:
 
-1. append the micro-batch to an append-only *store*, partitioned by batch
-   id and by a hash bucket of the job's key (a replayed batch overwrites
-   its own partition, so replays are idempotent);
-2. find the buckets the batch touched;
-3. recompute the maintained table for those buckets only, from the store,
-   with the same batch operators, and replace exactly those bucket
-   partitions (dynamic partition overwrite).
+* jobs whose result depends on every row of a key (rolling form, the
+  feature table) append each micro-batch to a *store* partitioned by batch
+  id and bucket (a replayed batch overwrites its own partition), then
+  recompute the touched buckets from the store;
+* jobs that need only the latest capture of each URL (latest captures,
+  the crawl's read pages, season profiles) fold the batch into a table
+  holding one row per URL, recomputing only the touched buckets from their
+  current rows and the batch;
+* either way only the touched bucket partitions are replaced (dynamic
+  partition overwrite), and every step is idempotent under replay.
 
 Progress lives in the stream's checkpoint folder, so a restarted stream
 neither loses nor repeats input.

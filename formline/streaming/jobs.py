@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from formline.operators.captures import is_success, usable_captures
+from formline.operators.captures import is_success
 from formline.plans.crawl import LOG_COLUMNS, Crawl
 from formline.plans.form import FEATURE_COLUMNS, FORM_WINDOW, build_features, rolling_form_of
 from formline.plans.pages import is_season_page
 from formline.plans.profile import PROFILE_COLUMNS, profiles
-from formline.plans.storage import latest_read_pages
 from formline.operators.extract import read_pages
 from formline.plans.pages import season_table_rows
 from formline.sources.tables import FIXTURE_LOG
-from formline.streaming.store import (BUCKET, DEFAULT_BUCKETS, append_batch, bucket_of,
-                                      read_store, read_table, replace_buckets, touched_buckets)
+from formline.streaming.store import (BUCKET, DEFAULT_BUCKETS, LIVE, append_batch, bucket_of,
+                                      merge_latest, read_store, read_table, replace_buckets,
+                                      touched_buckets)
 
 LOG_FIELDS = [f.name for f in FIXTURE_LOG.fields]
 
@@ -58,27 +59,19 @@ class RollingFormStream:
 class LatestCapturesStream:
     """The latest successful capture of every URL, as fetch results arrive.
 
-    Failed fetches are never stored; an older capture arriving late does not
-    replace a newer one because each bucket is re-chosen from all stored
-    successes.
+    The table itself is the state: per touched bucket it is recomputed from
+    its current rows and the batch's successes, so it holds one row per URL
+    and never grows with re-captures.  Failed fetches never enter; an older
+    capture arriving late loses to the newer one already kept.
     """
 
-    def __init__(self, store: str, table: str, buckets: int = DEFAULT_BUCKETS):
-        self.store, self.table, self.buckets = store, table, buckets
-
-    def update(self, batch: DataFrame, batch_id: int) -> list[int]:
-        ok = (batch.where(is_success()).select("capture_id", "url", "captured_at", "http_status", "html")
-              .withColumn(BUCKET, bucket_of("url", buckets=self.buckets)))
-        append_batch(ok, self.store, batch_id)
-        touched = touched_buckets(ok)
-        if touched:
-            seen = read_store(batch.sparkSession, self.store, touched)
-            latest = usable_captures(seen).withColumn(BUCKET, bucket_of("url", buckets=self.buckets))
-            replace_buckets(latest, self.table, touched)
-        return touched
+    def __init__(self, table: str, buckets: int = DEFAULT_BUCKETS):
+        self.table, self.buckets = table, buckets
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.update(batch, batch_id)
+        ok = (batch.where(is_success()).select("capture_id", "url", "captured_at", "html")
+              .withColumn(BUCKET, bucket_of("url", buckets=self.buckets)))
+        merge_latest(ok, self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.table).select("url", "capture_id", "captured_at", "html")
@@ -87,26 +80,25 @@ class LatestCapturesStream:
 class CapturesToLogStream:
     """The match log, rebuilt from the latest read copy of every page.
 
-    Each successful capture is read (parsed) once, when it arrives, and
-    stored with its capture id.  Per micro-batch the crawl runs over the
-    latest stored copy of each URL, so a page that arrives before the page
-    linking to it, or a re-capture that replaces an older copy, is used
-    exactly as a batch crawl would use it.
+    Each successful capture is read (parsed) once, on arrival, and folded
+    into a table of the latest read copy per URL.  Per micro-batch the crawl
+    runs over that table, so a page that arrives before the page linking to
+    it, or a re-capture that replaces an older copy, is used exactly as a
+    batch crawl would use it.
     """
 
-    def __init__(self, starts: DataFrame, store: str, table: str,
+    def __init__(self, starts: DataFrame, pages: str, table: str,
                  buckets: int = DEFAULT_BUCKETS):
-        self.starts, self.store, self.table, self.buckets = starts, store, table, buckets
+        self.starts, self.pages, self.table, self.buckets = starts, pages, table, buckets
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(is_success()).select("capture_id", "url", "captured_at", "html")
         read = read_pages(ok, ["capture_id", "url", "captured_at"]).withColumn(
             BUCKET, bucket_of("url", buckets=self.buckets))
-        append_batch(read, self.store, batch_id)
-        if not touched_buckets(read):
+        if not merge_latest(read, self.pages):
             return
         spark = batch.sparkSession
-        pages = latest_read_pages(spark.read.parquet(self.store))
+        pages = read_table(spark, self.pages)
         Crawl(None, self.starts, parsed=pages).log().write.mode("overwrite").parquet(self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -142,24 +134,24 @@ class FeatureTableStream:
 class SeasonProfileStream:
     """Season profiles, replaced page by page as season pages are re-captured.
 
-    Each successful season-page capture is read once, on arrival, and kept
-    with its capture id; a touched bucket's profiles are rebuilt from the
-    latest read copy of each of its pages.
+    Each successful season-page capture is read once, on arrival, and folded
+    into a table of the latest read copy per URL; a touched bucket's
+    profiles are rebuilt from that table.
     """
 
-    def __init__(self, store: str, table: str, buckets: int = DEFAULT_BUCKETS):
-        self.store, self.table, self.buckets = store, table, buckets
+    def __init__(self, pages: str, table: str, buckets: int = DEFAULT_BUCKETS):
+        self.pages, self.table, self.buckets = pages, table, buckets
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ok = (batch.where(is_success() & is_season_page())
               .select("capture_id", "url", "captured_at", "html"))
         read = read_pages(ok, ["capture_id", "url", "captured_at"], anchors=False).withColumn(
             BUCKET, bucket_of("url", buckets=self.buckets))
-        append_batch(read, self.store, batch_id)
-        touched = touched_buckets(read)
+        touched = merge_latest(read, self.pages)
         if not touched:
             return
-        pages = latest_read_pages(read_store(batch.sparkSession, self.store, touched))
+        spark = batch.sparkSession
+        pages = spark.read.parquet(self.pages).where(F.col(BUCKET).isin(touched) & F.col(LIVE))
         rows = profiles(season_table_rows(pages)).withColumn(
             BUCKET, bucket_of("url", buckets=self.buckets))
         replace_buckets(rows, self.table, touched)

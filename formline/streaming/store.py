@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formline.operators.ordering import materialize
+from formline.session import path_exists
+
 BUCKET = "bucket"
 BATCH = "batch"
 LIVE = "live"
@@ -54,3 +57,37 @@ def replace_buckets(rows: DataFrame, table: str, buckets: list[int]) -> None:
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Current rows of a bucket-replaced table."""
     return spark.read.parquet(table).where(F.col(LIVE)).drop(LIVE, BUCKET)
+
+
+def latest_per_key(rows: DataFrame, key: str = "url") -> DataFrame:
+    """Per key, the row with the latest captured_at (ties to the larger capture_id).
+
+    The winner is chosen on small columns only; full rows are then kept by a
+    semi-join, and a row present twice (a replayed batch) is kept once.
+    """
+    winners = rows.groupBy(key).agg(
+        F.max(F.struct("captured_at", "capture_id")).capture_id.alias("capture_id"))
+    return rows.join(winners, [key, "capture_id"], "left_semi").dropDuplicates([key, "capture_id"])
+
+
+def merge_latest(rows: DataFrame, table: str, key: str = "url") -> list[int]:
+    """Fold a micro-batch into a table holding the latest row per key.
+
+    Only the buckets the batch touches are recomputed, from their current
+    rows and the batch; the result is materialized first (so the table is not
+    read while it is rewritten) and then replaces those buckets.  Taking the
+    latest is idempotent, so a replayed batch changes nothing.  Returns the
+    touched buckets.
+    """
+    touched = touched_buckets(rows)
+    if not touched:
+        return touched
+    spark = rows.sparkSession
+    candidates = rows
+    if path_exists(spark, table):
+        current = (spark.read.parquet(table).where(F.col(BUCKET).isin(touched) & F.col(LIVE))
+                   .drop(LIVE).select(*rows.columns))
+        candidates = current.unionByName(rows)
+    latest = materialize(latest_per_key(candidates, key), "latest_buckets")
+    replace_buckets(latest, table, touched)
+    return touched

@@ -58,7 +58,7 @@ def test_latest_captures_stream(spark, tmp_path):
         [cap(6, "u2", 3, 200, "ok"), cap(7, "u3", 0, 404, "x"), cap(8, "u1", 5, 200, "same time, larger id")],
     ]
     stream = _arrive(spark, batches, WEB_CAPTURES, str(tmp_path / "in"))
-    job = LatestCapturesStream(str(tmp_path / "store"), str(tmp_path / "table"), buckets=3)
+    job = LatestCapturesStream(str(tmp_path / "table"), buckets=3)
     run_stream(stream, job, str(tmp_path / "ckpt")).awaitTermination()
     everything = spark.createDataFrame([r for b in batches for r in b], WEB_CAPTURES)
     want = sorted(map(tuple, usable_captures(everything).collect()))
