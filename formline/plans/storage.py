@@ -13,6 +13,7 @@ from formline.plans.form import FEATURE_COLUMNS, feature_table_of
 from formline.session import path_exists, work_path
 from formline.sources.csv import INDEX_FIELD, read_indexed_csv, write_indexed_csv
 from formline.sources.tables import FIXTURE_LOG, crawl_starts, fixture_log, web_captures
+from formline.streaming.store import bucket_of, merge_latest, read_table
 
 FEATURE_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("row_index", T.LongType()),
@@ -145,20 +146,12 @@ def merge_visits(stored: DataFrame, fresh: DataFrame, fresh_visits: DataFrame) -
     return keep.unionByName(replace)
 
 
-def latest_read_pages(stored: DataFrame) -> DataFrame:
-    """From stored read pages (url, capture_id, captured_at, tables, anchors),
-    the latest copy of each URL (ties to the larger capture_id)."""
-    latest = stored.groupBy("url").agg(
-        F.max(F.struct("captured_at", "capture_id")).capture_id.alias("capture_id"))
-    return stored.join(latest, ["url", "capture_id"], "left_semi")
-
-
 class MatchLogStore:
     """A stored match log kept current as batches of captures arrive.
 
-    Every successful capture is read once, when its batch arrives, and kept
-    in a page store.  After each batch the crawl runs over the latest read
-    copy of every URL, and the stored log is merged by visit: a visit whose
+    Every successful capture is read once, when its batch arrives, and
+    folded into a table that keeps the latest read copy of each URL.  After
+    each batch the crawl runs over that table, and the stored log is merged by visit: a visit whose
     rows changed is replaced, a visit no longer reached is removed, and an
     unchanged visit keeps its rows.  Each batch writes a new version of the
     log, so a failed batch leaves the previous version intact.
@@ -170,11 +163,11 @@ class MatchLogStore:
 
     def add_captures(self, captures: DataFrame) -> DataFrame:
         ok = captures.where(is_success()).select("capture_id", "url", "captured_at", "html")
+        read = read_pages(ok, ["capture_id", "url", "captured_at"]).withColumn(
+            "bucket", bucket_of("url"))
+        merge_latest(read, f"{self.root}/pages")
         self.version += 1
-        read_pages(ok, ["capture_id", "url", "captured_at"]).write.mode("overwrite").parquet(
-            f"{self.root}/pages/batch={self.version}")
-        pages = latest_read_pages(self.spark.read.parquet(f"{self.root}/pages"))
-        crawl = Crawl(None, self.starts, parsed=pages)
+        crawl = Crawl(None, self.starts, parsed=read_table(self.spark, f"{self.root}/pages"))
         fresh = crawl.log(with_visit=True)
         out = f"{self.root}/log/v={self.version}"
         if self.version == 1:
