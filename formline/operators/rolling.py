@@ -10,9 +10,15 @@ Scale design.  Partitioning a window by entity alone would put a hot entity
 instead given global positions in (entity, order) order and cut into blocks
 of ``block_rows`` consecutive positions.  Windows run per (entity, block);
 the last ``n`` rows of each block are copied into the next block as a halo,
-so every lagged frame is complete.  Back-fill works inside a block with
-``lead(...) IGNORE NULLS`` and carries across blocks through one small row
-per (entity, block) built by a hash aggregate.  All metrics share one window
+so every lagged frame is complete.
+
+Back-fill needs no second pass over the means: a row's mean is null only
+when its previous ``n`` values are all missing, and then the first later
+non-null mean belongs to the row after the next present value at or after
+this row, and equals that value alone (none follows the entity's last
+row).  So back-fill is "next present value" via ``lead(...) IGNORE NULLS``
+in the same window, carried across blocks through one small row per
+(entity, block) built by a hash aggregate.  All metrics share one window
 specification, hence one exchange and one sort.
 """
 
@@ -28,6 +34,7 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 
 _BLOCK = "_fl_block"
 _HALO = "_fl_halo"
+_KEY = "_fl_key"
 
 
 def missing_as_null(col: str) -> Column:
@@ -48,9 +55,6 @@ def _blocked(positioned: DataFrame, pos_col: str, block_rows: int, halo: int) ->
     return base.unionByName(tail)
 
 
-_KEY = "_fl_key"
-
-
 def _entity_key(entity: str) -> Column:
     """The entity wrapped in a one-field struct: never null itself, and equal
     for two null entities, so windows and the carry join can share a plain
