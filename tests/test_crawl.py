@@ -9,6 +9,7 @@ from formline.plans.crawl import Crawl
 from formline.plans.storage import (MatchLogStore, build_log_resumable, merge_visits,
                                      read_resumable_log)
 
+# Every page below is made up for the test.
 SITE = "https://stats.example.net"
 S0 = f"{SITE}/en/comps/1/2024-2025/Test-League-Stats"
 S1 = f"{SITE}/en/comps/1/2023-2024/Test-League-Stats"

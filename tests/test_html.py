@@ -7,6 +7,7 @@ from formline.operators import extract as X
 from formline.plans.pages import fixtures_rows, shooting_rows
 from formline.plans.profile import standard_stats
 
+# A made-up page for the test: a commented-out table, two links and one stats table.
 GOLDEN = """<!-- <table><tr><td>Shooting</td></tr></table> -->
 <a class="button prev" href="/season/1">Earlier</a>
 <a href="/squads/9/Yew-Stats">Yew</a>
@@ -79,6 +80,7 @@ def test_spark_selections(spark):
 
 
 def test_typed_tables(spark):
+    # Made-up fixtures and shooting tables with a cup score, an impossible date and junk cells.
     fixtures = ("<table><caption>Scores &amp; Fixtures</caption><thead><tr><th>Date</th><th>Comp</th>"
                 "<th>Venue</th><th>Result</th><th>GF</th><th>GA</th><th>Opponent</th><th>xG</th>"
                 "<th>xGA</th><th>Poss</th></tr></thead><tbody>"

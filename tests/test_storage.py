@@ -13,6 +13,7 @@ SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("name",
 
 
 def test_round_trip_keeps_every_value(spark, tmp_path):
+    # Made-up rows: quotes, commas, an empty string, NaN, non-ASCII text and a line break.
     rows = [(1, 'Oak, "the" Town', 1.5, dt.date(2020, 1, 2), dt.datetime(2020, 1, 2, 3, 4, 5, 678901)),
             (2, "", None, None, None),
             (3, None, float("nan"), dt.date(1999, 12, 31), dt.datetime(2021, 6, 1)),
@@ -37,6 +38,7 @@ def test_round_trip_keeps_every_value(spark, tmp_path):
 def test_unparsable_field_fails(spark, tmp_path):
     path = tmp_path / "bad"
     path.mkdir()
+    # A deliberately malformed file, made up for the test.
     (path / "part-0.csv").write_text('"",id,name,x,d,ts\n1,1,a,not-a-number,2020-01-01,\n')
     with pytest.raises(Exception):
         read_indexed_csv(spark, str(path), SCHEMA).collect()
