@@ -64,6 +64,8 @@ def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
         spark.sparkContext.setCheckpointDir(conf)
         return checkpoint_dir(spark)
     if required:
+        if spark.sparkContext.master.startswith("local"):
+            return ensure_checkpoint_dir(spark)
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all "
             "executors share before running formline jobs")
