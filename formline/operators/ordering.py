@@ -35,21 +35,22 @@ def with_positions(df: DataFrame, order: list[Column], pos_col: str = "pos"
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()))
     tagged = materialize(tagged, "positions")
-    counts = sorted((r[0], r[1]) for r in tagged.groupBy(_PART).count().collect())
-    offsets, total = [], 0
-    for part, n in counts:
-        offsets.append((part, total))
-        total += n
-    if offsets:
-        pairs = [F.lit(x) for part, off in offsets for x in (part, off)]
-        offset = F.create_map(*pairs)[F.col(_PART)]
-    else:
-        offset = F.lit(0).cast("long")
+    counts = {r[0]: r[1] for r in tagged.groupBy(_PART).count().collect()}
+    starts, total = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        starts.append(total)
+        total += counts.get(part, 0)
+    offset = F.get(_long_array(starts), F.col(_PART))
     local = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), 33)
     positioned = tagged.withColumn(pos_col, (offset + local).cast("long")).drop(_PART, _SEQ)
     return positioned, total
 
 
+def _long_array(values: list[int]) -> Column:
+    """A constant array built from one string, so its size never slows planning or lookups."""
+    return F.from_json(F.lit(str(values)), "array<bigint>")
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
