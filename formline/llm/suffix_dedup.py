@@ -1,15 +1,17 @@
 """Removal of long byte strings that occur more than once anywhere in the corpus.
 
-Sorting a suffix for every byte would multiply the corpus.  Most repeats can be settled
-in bulk first, so that only suffixes near the edges of repeats are sorted:
-
-1. Every string of ``LENGTH`` bytes names an anchor, the position inside it whose next
-   bytes hash lowest.  Equal strings name anchors at equal offsets.  Starts that share an
-   anchor form a segment, which is compared as a whole with all other segments.
-2. Where segments differ though their anchors start alike, repeats may begin or end.
-   Their suffixes are range-partitioned by their leading bytes between sampled splitters,
-   each bucket is sorted by multikey quicksort, and equal neighbours are repeats; the first
-   and last suffix of each bucket are compared across the boundaries.
+Sorting a suffix for every byte would multiply the corpus, so suffixes are first sorted in
+runs.  Every string of ``LENGTH`` bytes names an anchor, the position inside it whose next
+bytes hash lowest; equal strings name anchors at equal offsets.  Strings that share an
+anchor form a run, sorted by what all of them have in common.
+
+1. Sampled splitters range-partition the runs by their leading bytes.
+2. Each bucket is sorted by multikey quicksort.  Neighbours that are equal as a whole are
+   repeats; neighbours that only have the common bytes alike may hold repeats.
+3. The first and last group of each bucket are compared across the boundaries.
+
+Runs that may hold repeats are cut into shorter ones and sorted again, at last as single
+suffixes.
 """
 
 from __future__ import annotations
@@ -28,14 +30,16 @@ from formline.operators.ordering import materialize
 
 LENGTH = 400
 _GRAM = 32  # bytes hashed to choose an anchor
-_CONTEXT = 128  # bytes from the anchor on that repeats must share
-_OFFSETS = LENGTH - _CONTEXT + 1
+_OFFSETS = 273  # places in a string that its anchor may have
+# Most suffixes in a run, at each pass.
+_WIDTHS = (_OFFSETS, 32, 1)
 _SLICE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_SEGMENTS = pa.struct([(name, pa.int64()) for name in ("context", "segment", "low", "high")])
+_RUN = ["text", "size", "low", "high", "anchor"]
+_KEYS = ["lead", "common", "whole"]
 
 
 class StringHashes:
@@ -74,36 +78,43 @@ def anchors(hashes: StringHashes, size: int) -> np.ndarray:
     return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def segments(texts: list[bytes]) -> pa.Array:
-    """For each text the segments of starts (``low`` to ``high``) with their two hashes."""
+def cut_runs(texts: list[bytes], width: int, picked: tuple | None = None) -> dict[str, np.ndarray]:
+    """Runs of at most ``width`` strings that start side by side and share an anchor.
+
+    ``picked`` (``text``, ``low``, ``high``, ``anchor``) limits the starts to those of
+    earlier runs.  ``common`` hashes the bytes that the strings of a full run share, at a
+    fixed distance from the anchor, and ``lead`` holds the first eight of them; ``whole``
+    hashes all bytes of the run.  ``text`` numbers the texts.
+    """
     ends = offsets([len(t) for t in texts])
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     if len(data) < LENGTH:
-        return pa.ListArray.from_arrays(pa.array(np.zeros(len(texts) + 1), pa.int32()), pa.array([], _SEGMENTS))
+        return {name: np.zeros(0, np.int64) for name in ("text", *_RUN[2:], *_KEYS)}
     hashes = StringHashes(data)
-    anchor = anchors(hashes, len(data))
-    text = np.repeat(np.arange(len(texts)), np.diff(ends))[:len(anchor)]
-    inside = np.arange(len(anchor)) + LENGTH <= ends[text + 1]
-    change = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])) & inside
-    low = np.flatnonzero(change)
-    # A segment lasts until the next one starts or its text has no more starts.
-    high = np.minimum(np.append(low[1:], len(anchor)) - 1, ends[text[low] + 1] - LENGTH)
-    at, own = anchor[low], ends[text[low]]
-    whole = hashes.of(low, high + LENGTH) ^ (((at - low) * 1024 + high - low).astype(np.uint64) * np.uint64(_BASE))
-    rows = pa.StructArray.from_arrays([
-        pa.array(hashes.of(at, at + _CONTEXT).view(np.int64)), pa.array(whole.view(np.int64)),
-        pa.array(low - own), pa.array(high - own)], fields=list(_SEGMENTS))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(low, ends), pa.int32()), rows)
-
-
-def suffixes(text: bytes, lows: list[int], highs: list[int]) -> np.ndarray:
-    """Starts in the given segments with the leading 8 bytes and the hash of their strings."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    start = np.concatenate([np.arange(a, b + 1) for a, b in zip(lows, highs)])
-    lead = np.zeros(len(start), dtype=np.uint64)
+    if picked is None:
+        anchor = anchors(hashes, len(data))
+        text = np.repeat(np.arange(len(texts)), np.diff(ends))[:len(anchor)]
+        start = np.flatnonzero(np.arange(len(anchor)) + LENGTH <= ends[text + 1])
+        anchor, text = anchor[start], text[start]
+    else:
+        text, low, high, anchor = picked
+        count = high - low + 1
+        start = np.repeat(low + ends[text] - offsets(count)[:-1], count) + np.arange(count.sum())
+        anchor, text = np.repeat(anchor + ends[text], count), np.repeat(text, count)
+    place = (anchor - start) // width
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(start)), bool), (np.diff(start) != 1) | (
+        np.diff(anchor) != 0) | (np.diff(place) != 0)]))
+    low, high = start[first], start[np.append(first[1:], len(start)) - 1] if len(first) else start
+    text, anchor = text[first], anchor[first]
+    common = anchor - place[first] * width
+    lead = np.zeros(len(first), dtype=np.uint64)
     for k in range(8):
-        lead = (lead << np.uint64(8)) | data[start + k]
-    return np.stack([lead.view(np.int64), StringHashes(data).of(start, start + LENGTH).view(np.int64), start])
+        lead = (lead << np.uint64(8)) | data[common + k]
+    shape = ((anchor - low) * 1024 + high - low).astype(np.uint64) * np.uint64(_BASE)
+    own = ends[text]
+    return {"text": text, "low": low - own, "high": high - own, "anchor": anchor - own, "lead": lead.view(np.int64),
+            "common": hashes.of(common, common + LENGTH - width + 1).view(np.int64),
+            "whole": (hashes.of(low, high + LENGTH) ^ shape).view(np.int64)}
 
 
 def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
@@ -118,38 +129,73 @@ def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
     return order
 
 
+def _runs_of(texts: DataFrame, width: int) -> DataFrame:
+    """Runs of the texts in ``body``, limited to those listed in ``picked`` if there is such a column."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()  # a task cuts up only one copy of a text
+        for batch in batches:
+            keys = zip(batch["text"].to_pylist(), batch["size"].to_pylist())
+            batch = batch.take(pa.array(
+                [k for k, key in enumerate(keys) if not (key in seen or seen.add(key))], pa.int64()))
+            done = 0
+            for bodies in slices(batch["body"], _SLICE):
+                part = batch.slice(done, len(bodies))
+                done += len(bodies)
+                picked = None
+                if "picked" in batch.schema.names:
+                    lists = part["picked"]
+                    runs = lists.flatten()
+                    picked = (np.repeat(np.arange(len(bodies)), lists.value_lengths().to_numpy()),
+                              *(runs.field(k).to_numpy() for k in range(3)))
+                found = cut_runs(bodies, width, picked)
+                number = found.pop("text")
+                yield pa.record_batch({"text": part["text"].to_numpy()[number],
+                                       "size": part["size"].to_numpy()[number], **found})
+
+    return texts.mapInArrow(cut, ", ".join(f"{name} bigint" for name in [*_RUN, *_KEYS]))
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Where a new group starts in sorted keys."""
+    return np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated starts of one bucket, and its first and last strings for the next step."""
-    held = [[column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches]
-    held = [columns for columns in held if len(columns[0])]
+    """The runs of one bucket that are ``repeated`` or ``mixed``, and its outer groups (``edge``)."""
+    held = [batch for batch in batches if batch.num_rows]
     if not held:
         return
-    lead, value, text, size, start = (np.concatenate(c) for c in zip(*held))
-    order = multikey_order([lead, value])
-    lead, value, text, size, start = (c[order] for c in (lead, value, text, size, start))
-    first = np.flatnonzero(np.append(True, (lead[1:] != lead[:-1]) | (value[1:] != value[:-1])))
-    sizes = np.diff(np.append(first, len(lead)))
-    repeated = np.repeat(sizes > 1, sizes)
-    edge = np.zeros(len(lead), dtype=bool)
-    edge[[0, first[-1]]] = True  # one of each outer group speaks for it
-    keep = repeated | edge
-    yield pa.record_batch({"lead": lead[keep], "value": value[keep], "text": text[keep], "size": size[keep],
-                           "start": start[keep], "repeated": repeated[keep], "edge": edge[keep]})
-
-
-def repeated_suffixes(rows: DataFrame) -> DataFrame:
-    """Starts (``text``, ``size``, ``start``) whose strings occur at two places or more.
-
-    Equal strings may span buckets, so that one string repeated everywhere is still
-    shared out.
+    rows = {name: np.concatenate([batch[name].to_numpy() for batch in held]) for name in held[0].schema.names}
+    held.clear()
+    order = multikey_order([rows[name] for name in _KEYS])
+    rows = {name: column[order] for name, column in rows.items()}
+    lead, common, whole = (rows[name] for name in _KEYS)
+    new_whole, new_common = _changes(lead, common, whole), _changes(lead, common)
+    equal, alike = np.cumsum(new_whole) - 1, np.cumsum(new_common) - 1
+    repeated = np.bincount(equal)[equal] > 1
+    mixed = np.bincount(alike, new_whole)[alike] > 1
+    edge = (alike == 0) | (alike == alike[-1])
+    keep = repeated | mixed | edge
+    yield pa.record_batch({name: column[keep] for name, column in {
+        **rows, "repeated": repeated, "mixed": mixed, "first": new_whole, "edge": edge}.items()})
+
+
+def sort_runs(runs: DataFrame) -> DataFrame:
+    """Runs equal to another as a whole (``repeated``), or in their common bytes only (``mixed``).
+
+    ``first`` marks at least one of each set of equal runs.  Equal runs may span buckets,
+    so that one string repeated everywhere is still shared out.
     """
-    buckets = rows.repartitionByRange("lead", "value", "text", "start")
+    buckets = runs.repartitionByRange(*_KEYS, "text", "low")
+    flags = ", ".join(f"{name} boolean" for name in ("repeated", "mixed", "first", "edge"))
     found = materialize(buckets.mapInArrow(
-        _compare_neighbours, "lead bigint, value bigint, text bigint, size bigint, start bigint, "
-                             "repeated boolean, edge boolean"), "sorted-suffixes")
-    across = (found.where("edge").groupBy("lead", "value").agg(F.count("*").alias("n")).where("n > 1"))
-    more = found.where("edge and not repeated").join(across, ["lead", "value"], "left_semi")
-    return found.where("repeated").unionByName(more).select("text", "size", "start")
+        _compare_neighbours, ", ".join(f"{name} bigint" for name in [*_RUN, *_KEYS]) + ", " + flags), "sorted-runs")
+    outer = found.where("edge")
+    wholes = outer.groupBy(*_KEYS).agg((F.count("*") > 1).alias("again"))
+    commons = outer.groupBy("lead", "common").agg((F.min("whole") != F.max("whole")).alias("differ"))
+    outer = outer.join(wholes, _KEYS).join(commons, ["lead", "common"]).select(
+        *_RUN, F.col("again").alias("repeated"), F.col("differ").alias("mixed"), "first")
+    return found.where("not edge").select(outer.columns).unionByName(outer)
 
 
 def _text_key(text: Column) -> list[Column]:
@@ -157,59 +203,27 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(body).alias("text"), F.octet_length(body).cast("long").alias("size")]
 
 
-def repeated_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def repeated_runs(docs: DataFrame, text_col: str) -> DataFrame:
     """For each distinct text (``text``, ``size``) its repeated runs of starts, or ``copies`` > 1.
 
     ``lows`` and ``highs`` bound runs of starts whose strings are repeated.
     """
-    @F.arrow_udf("array<struct<context:bigint,segment:bigint,low:bigint,high:bigint>>")
-    def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            parts = [segments(texts) for texts in slices(column, _SLICE)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_SEGMENTS))
-
     body = F.col(f"`{text_col}`")
-    rows = materialize(docs.select(F.col(f"`{id_col}`").alias("id"), *_text_key(body),
-                                   cut.asNondeterministic()(body).alias("parts")), "segments")
-    texts = rows.groupBy("text", "size").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-    parts = rows.select("text", "size", F.explode("parts").alias("p")).select("text", "size", "p.*")
-    place = F.xxhash64("text", "size", "low")
-    alike = parts.groupBy("context", "segment").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-    alike = materialize(alike.select("context", "segment", (F.col("a") != F.col("b")).alias("settled"),
-                                     F.col("a").alias("speaker")), "distinct-segments")
-    torn = alike.groupBy("context").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).where("a <> b")
-    marked = alike.join(torn.select("context", F.lit(True).alias("torn")), "context", "left").where(
-        "settled or torn")
-    # A segment that occurs again is sorted once, by its speaker, so that others can meet it.
-    known = materialize(
-        parts.join(marked, ["context", "segment"]).select(
-            "text", "size", "low", "high", "settled",
-            (F.coalesce("torn", F.lit(False)) & (~F.col("settled") | (place == F.col("speaker")))).alias("sort"))
-        .distinct(), "marked-segments")
-
-    wanted = known.where("sort").groupBy("text", "size").agg(
+    texts = docs.select(*_text_key(body), body.alias("body")).where(F.col("size") >= LENGTH)
+    runs = _runs_of(texts, _WIDTHS[0]).distinct()  # copies of a text count once here
+    settled = []
+    for width in _WIDTHS[1:]:
+        found = sort_runs(runs)
+        settled.append(found.where("repeated").select("text", "size", "low", "high"))
+        # One of each set of equal runs is cut up as well, so that others can meet it.
+        open_runs = found.where("mixed and (first or not repeated)").groupBy("text", "size").agg(
+            F.collect_list(F.struct("low", "high", "anchor")).alias("picked"))
+        runs = materialize(_runs_of(texts.join(open_runs, ["text", "size"]), width).distinct(), "shorter-runs")
+    settled.append(sort_runs(runs).where("repeated").select("text", "size", "low", "high"))
+    spans = settled[0].unionByName(settled[1]).unionByName(settled[2]).groupBy("text", "size").agg(
         F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
-    wanted = wanted.join(texts.select("text", "size", "first_id"), ["text", "size"])
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, size, body, lows, highs in zip(*(c.to_pylist() for c in batch.columns)):
-                lead, value, start = suffixes(body.encode(), lows, highs)
-                yield pa.record_batch({"lead": lead, "value": value, "text": np.full(len(lead), text),
-                                       "size": np.full(len(lead), size), "start": start})
-
-    keyed = docs.select(F.col(f"`{id_col}`").alias("id"), body.alias("body"), *_text_key(body))
-    chosen = keyed.where(F.col("size") >= LENGTH).join(wanted, ["text", "size"]).where(
-        F.col("id").eqNullSafe(F.col("first_id")))
-    once = chosen.select("text", "size", "body", "lows", "highs").dropDuplicates(["text", "size"])
-    sorted_rows = once.mapInArrow(expand, "lead bigint, value bigint, text bigint, size bigint, start bigint")
-    starts = repeated_suffixes(sorted_rows).select("text", "size", F.col("start").alias("low"),
-                                                   F.col("start").alias("high"))
-    runs = known.where("settled").select("text", "size", "low", "high").unionByName(starts)
-    spans = runs.groupBy("text", "size").agg(F.collect_list("low").alias("lows"),
-                                             F.collect_list("high").alias("highs"))
-    copies = texts.where((F.col("copies") > 1) & (F.col("size") >= LENGTH)).select("text", "size", "copies")
-    return materialize(spans.join(copies, ["text", "size"], "full"), "repeated-spans")
+    copies = texts.groupBy("text", "size").agg(F.count("*").alias("copies")).where("copies > 1")
+    return materialize(spans.join(copies, ["text", "size"], "full"), "repeated-runs")
 
 
 def removed_runs(lows, highs, size: int) -> list[tuple[int, int]]:
@@ -240,7 +254,7 @@ def _cut_out(texts: pa.Array, lows: pa.Array, highs: pa.Array, copies: pa.Array,
                                      ("kept_sha256", pa.string()), ("kept", pa.string())]))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False,
+def remove_repeats(docs: DataFrame, text_col: str = "text", keep_text: bool = False,
                    into: str = "repeats") -> DataFrame:
     """Add a struct column ``into``: ``n_removed`` bytes, ``n_spans``, ``kept_sha256`` and ``kept``.
 
@@ -250,7 +264,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Null texts are empty; texts shorter than ``LENGTH`` stay whole; of texts that occur
     several times every copy is removed.  Other columns stay.
     """
-    spans = repeated_spans(docs, id_col, text_col)
+    spans = repeated_runs(docs, text_col)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     joined = docs.select(row, *_text_key(F.col(f"`{text_col}`"))).join(spans, ["text", "size"], "left")
     cut = _cut_out.asNondeterministic()(F.col(f"row.`{text_col}`"), "lows", "highs",
