@@ -1,7 +1,8 @@
 """A convolutional text classifier for toxic documents, trained in numpy.
 
-Words are hashed to 32 bits and looked up in a table of embeddings; a word that
-training never used has the zero vector.  Filters of several widths run over the word
+Words are cut to their first letters, so that inflected forms share a vector, hashed to
+32 bits and looked up in a table of embeddings; a word that training never used has the
+zero vector.  Filters of several widths run over the word
 vectors, each keeps its maximum over the whole text, and a linear layer turns the maxima
 into one number.  Thresholds are calibrated for each language, which is recognised from
 the text's own function words, and shift the score so that 0.7 is the threshold in all.
@@ -24,6 +25,7 @@ from formline.llm.texts import offsets, slices
 
 WIDTHS = (1, 2, 3)
 DIMENSIONS, FILTERS = 8, 8
+STEM_BYTES = 5
 DECISION = 0.7
 # Most labelled rows that training takes; the whole texts of these rows go to the driver.
 MAX_TRAINING_ROWS = 20_000
@@ -41,7 +43,7 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts end to end and where each starts; no words count as one blank."""
     split = [words_of(text) or [b""] for text in texts]
     starts = offsets([len(words) for words in split])
-    return np.fromiter((crc32(w) for words in split for w in words), np.uint32, starts[-1]), starts
+    return np.fromiter((crc32(w[:STEM_BYTES]) for words in split for w in words), np.uint32, starts[-1]), starts
 
 
 @dataclass
@@ -99,7 +101,7 @@ class ToxicityModel:
 
 def languages(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The language with most function words in each text; the count of languages if none has any."""
-    marks = {crc32(w.encode()): k for k, words in enumerate(LANGUAGE_WORDS.values()) for w in words.split()}
+    marks = {crc32(w.encode()[:STEM_BYTES]): k for k, words in enumerate(LANGUAGE_WORDS.values()) for w in words.split()}
     known = np.array(sorted(marks), dtype=np.uint32)
     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
     hit = np.flatnonzero(known[at] == hashes)
