@@ -144,7 +144,7 @@ def repair_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     placed, _ = with_positions(rows, [F.col(c) for c in rows.columns], "pos")
     placed = placed.withColumn("block", F.expr(f"pos div {BLOCK_TURNS}"))
 
-    def sum_up(key, piece: pd.DataFrame) -> pd.DataFrame:
+    def sum_up(key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
         out = []
         for conv, part in piece.sort_values("pos").groupby("conv", dropna=False, sort=False):
             out.append({"block": key[0], "conv": conv, "costs": block_costs(part["role"].tolist()).ravel()})
