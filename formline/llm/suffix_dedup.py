@@ -33,7 +33,6 @@ _GRAM = 32  # bytes hashed to choose an anchor
 _OFFSETS = 273  # places in a string that its anchor may have
 # Most suffixes in a run, at each pass.
 _WIDTHS = (_OFFSETS, 32, 1)
-_SLICE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,7 +137,7 @@ def _runs_of(texts: DataFrame, width: int) -> DataFrame:
             batch = batch.take(pa.array(
                 [k for k, key in enumerate(keys) if not (key in seen or seen.add(key))], pa.int64()))
             done = 0
-            for bodies in slices(batch["body"], _SLICE):
+            for bodies in slices(batch["body"]):
                 part = batch.slice(done, len(bodies))
                 done += len(bodies)
                 picked = None
@@ -161,7 +160,11 @@ def _changes(*keys: np.ndarray) -> np.ndarray:
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of one bucket that are ``repeated`` or ``mixed``, and its outer groups (``edge``)."""
+    """The runs of one bucket that are ``repeated`` or ``mixed``, and its outer ones (``edge``).
+
+    A set of equal runs at either end of the bucket may go on in the next, so its first run
+    speaks for it there.
+    """
     held = [batch for batch in batches if batch.num_rows]
     if not held:
         return
@@ -174,7 +177,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     equal, alike = np.cumsum(new_whole) - 1, np.cumsum(new_common) - 1
     repeated = np.bincount(equal)[equal] > 1
     mixed = np.bincount(alike, new_whole)[alike] > 1
-    edge = (alike == 0) | (alike == alike[-1])
+    edge = new_whole & ((equal == 0) | (equal == equal[-1]))
     keep = repeated | mixed | edge
     yield pa.record_batch({name: column[keep] for name, column in {
         **rows, "repeated": repeated, "mixed": mixed, "first": new_whole, "edge": edge}.items()})
@@ -190,9 +193,10 @@ def sort_runs(runs: DataFrame) -> DataFrame:
     flags = ", ".join(f"{name} boolean" for name in ("repeated", "mixed", "first", "edge"))
     found = materialize(buckets.mapInArrow(
         _compare_neighbours, ", ".join(f"{name} bigint" for name in [*_RUN, *_KEYS]) + ", " + flags), "sorted-runs")
-    outer = found.where("edge")
-    wholes = outer.groupBy(*_KEYS).agg((F.count("*") > 1).alias("again"))
-    commons = outer.groupBy("lead", "common").agg((F.min("whole") != F.max("whole")).alias("differ"))
+    outer = found.where("edge")  # two rows a bucket at most
+    wholes = outer.groupBy(*_KEYS).agg((F.max("repeated") | (F.count("*") > 1)).alias("again"))
+    commons = outer.groupBy("lead", "common").agg(
+        (F.max("mixed") | (F.min("whole") != F.max("whole"))).alias("differ"))
     outer = outer.join(wholes, _KEYS).join(commons, ["lead", "common"]).select(
         *_RUN, F.col("again").alias("repeated"), F.col("differ").alias("mixed"), "first")
     return found.where("not edge").select(outer.columns).unionByName(outer)

@@ -43,7 +43,16 @@ def test_planted_repeats(spark):
     rows += [(200, "x" * 400), (201, "x" * 401 + "y"), (202, "x" * 1500), (203, "y" + "x" * 399), (204, "ab" * 500),
              (205, letters(150) + "ab" * 300), (206, rows[7][1]), (206, rows[7][1])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    assert removed(docs) == plain_removal(rows)
+    want = plain_removal(rows)
+    assert removed(docs) == want
+    # Many small buckets, so that repeats lie across their boundaries.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    try:
+        assert removed(docs) == want
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
 def test_odd_rows(odd_docs, no_docs):
