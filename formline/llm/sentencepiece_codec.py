@@ -25,7 +25,7 @@ from formline.llm.texts import offsets, slices
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Distinct words whose ids a task remembers before it starts anew.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 200_000
 
 _NONE = np.int64(1) << 40
 _ENCODED = pa.struct([("ids", pa.list_(pa.int32())), ("ids_sha256", pa.string()),

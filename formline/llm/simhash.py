@@ -53,7 +53,7 @@ def with_fingerprint(docs: DataFrame, text_col: str, width: int, into: str) -> D
     @F.arrow_udf("bigint")
     def simhash(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = [fingerprints(texts, width) for texts in slices(column, 1 << 21)]
+            parts = [fingerprints(texts, width) for texts in slices(column)]
             yield pa.array(np.concatenate([*parts, np.zeros(0, np.uint64)]).view(np.int64))
 
     return docs.withColumn(into, simhash.asNondeterministic()(F.col(f"`{text_col}`")))

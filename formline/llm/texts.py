@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 19
 
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
@@ -16,7 +17,7 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[list[byte
     A text is never cut, so a list holds at least one text however long it is.
     """
     texts = column.cast(pa.large_binary())
-    sizes = np.cumsum(texts.fill_null(b"").to_pandas().str.len().to_numpy(dtype=np.int64))
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy())
     start = 0
     while start < len(texts):
         base = sizes[start - 1] if start else 0

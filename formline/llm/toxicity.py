@@ -28,7 +28,7 @@ DIMENSIONS, FILTERS = 8, 8
 STEM_BYTES = 5
 DECISION = 0.7
 # Most labelled rows that training takes; the whole texts of these rows go to the driver.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 12_000
 
 # Frequent function words by which a text's language is recognised.
 LANGUAGE_WORDS = {
@@ -63,7 +63,7 @@ class ToxicityModel:
         at = np.searchsorted(self.words, hashes)
         known = at < len(self.words)
         known[known] = self.words[at[known]] == hashes[known]
-        return np.where(known, at, len(self.words))
+        return np.where(known, at, len(self.words)).astype(np.int32)
 
     def features(self, rows: np.ndarray, starts: np.ndarray, places: bool = False):
         """Each text's largest value of every filter, and on request where it lies."""
@@ -71,7 +71,7 @@ class ToxicityModel:
         gap = max(WIDTHS) - 1
         n = len(starts) - 1
         shift = np.repeat(np.arange(n) * gap, np.diff(starts))
-        padded = np.full(len(rows) + n * gap, len(self.words))
+        padded = np.full(len(rows) + n * gap, len(self.words), np.int32)
         padded[np.arange(len(rows)) + shift] = rows
         first = starts[:-1] + np.arange(n) * gap
         last = starts[1:] + np.arange(n) * gap
@@ -226,7 +226,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     @F.arrow_udf(T.DoubleType())
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = [shared.value.scores(*hashed_words(texts)) for texts in slices(column, 1 << 21)]
+            parts = [shared.value.scores(*hashed_words(texts)) for texts in slices(column)]
             yield pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())
 
     return docs.withColumn(into, score.asNondeterministic()(F.col(f"`{text_col}`")))
