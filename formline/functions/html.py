@@ -31,7 +31,7 @@ _SECTIONS = ("thead", "tbody", "tfoot")
 
 def _span(attrs: dict, name: str) -> int:
     try:
-        return max(1, min(int(str(attrs.get(name, "1")).strip() or "1"), 1000))
+        return max(1, int(str(attrs.get(name, "1")).strip() or "1"))
     except ValueError:
         return 1
 

@@ -26,6 +26,13 @@ def usable_captures(captures: DataFrame) -> DataFrame:
                        F.col("_fl_best.html").alias("html"))
 
 
+def usable_ids(captures: DataFrame) -> DataFrame:
+    """Which capture :func:`usable_captures` chooses for each URL, without moving any page."""
+    best = captures.where(is_success()).groupBy("url").agg(
+        F.max(F.struct("captured_at", "capture_id")).alias("_fl_best"))
+    return best.select("url", "_fl_best.capture_id", "_fl_best.captured_at")
+
+
 def latest_status(captures: DataFrame) -> DataFrame:
     """Per URL: number of fetches, whether any succeeded, and the status of
     the latest fetch (by captured_at, ties to the larger capture_id)."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formline.operators.joins import broadcast_if_small
 from formline.operators.ordering import with_positions
 
 
@@ -16,8 +15,7 @@ def canonical_opponents(log: DataFrame, aliases: DataFrame, column: str = "oppon
     applied once (a canonical name is not looked up again).  ``aliases`` has
     one row per alias.
     """
-    lookup = broadcast_if_small(aliases.select(
-        F.col("alias").alias("_fl_alias"), F.col("canonical").alias("_fl_canonical")))
+    lookup = aliases.select(F.col("alias").alias("_fl_alias"), F.col("canonical").alias("_fl_canonical"))
     joined = log.join(lookup, F.col(column) == F.col("_fl_alias"), "left")
     return (joined.withColumn(column, F.coalesce(F.col("_fl_canonical"), F.col(column)))
             .drop("_fl_alias", "_fl_canonical"))
@@ -35,8 +33,7 @@ def attach_code(df: DataFrame, dictionary: DataFrame, column: str, code_col: str
                 missing: int | None = None) -> DataFrame:
     """Left-join the code of ``column``'s value; ``missing`` replaces the code
     of a null value (codes of unknown non-null values stay null)."""
-    lookup = broadcast_if_small(dictionary.select(
-        F.col("value").alias("_fl_value"), F.col("code").alias(code_col)))
+    lookup = dictionary.select(F.col("value").alias("_fl_value"), F.col("code").alias(code_col))
     joined = df.join(lookup, F.col(column) == F.col("_fl_value"), "left").drop("_fl_value")
     if missing is not None:
         joined = joined.withColumn(

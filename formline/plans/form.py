@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formline.functions.codes import venue_code, win_label
@@ -353,23 +353,21 @@ RULE_PRECISION_SQL = (_RULE_ROWS_SQL.replace("{features}", FEATURE_TABLE_SQL)
 
 def current_form_of(log: DataFrame, n: int = FORM_WINDOW) -> DataFrame:
     """Each club's form going into its next match: means of the eight metrics
-    over its last ``n`` rows (club rows ordered by date, undated last, then
-    log_id; missing values take a slot but are left out of the mean).
+    over its latest ``n`` dated and played matches (missing values take a slot
+    but are left out of the mean).
 
-    The club's last position comes from a hash aggregate, so a hot club is
-    not funnelled into one task, and at most ``n`` rows per club reach the
-    final average.
+    A match that was captured again counts once, by its latest row.  That
+    leaves a row per club and day at most, however often a club was captured.
     """
-    order = [F.col("club").asc_nulls_last(), *date_then_id("match_date", "log_id")]
-    rows = log.select("log_id", "club", "match_date",
-                      *[missing_as_null(m).alias(m) for m in FORM_METRICS])
-    positioned, _ = with_positions(rows, order, "_fl_pos")
-    last = positioned.groupBy("club").agg(F.max("_fl_pos").alias("_fl_last"))
-    recent = (positioned.join(last, positioned["club"].eqNullSafe(last["club"]), "inner")
-              .drop(last["club"]).where(F.col("_fl_pos") > F.col("_fl_last") - n))
+    played = log.where("match_date IS NOT NULL AND gf IS NOT NULL AND ga IS NOT NULL")
+    matches = played.groupBy("club", "match_date").agg(F.max_by(
+        F.struct(*[missing_as_null(m).alias(m) for m in FORM_METRICS]),
+        F.struct("captured_at", "log_id")).alias("metrics"))
+    latest = Window.partitionBy("club").orderBy(F.col("match_date").desc())
+    recent = matches.withColumn("back", F.row_number().over(latest)).where(F.col("back") <= n)
     return recent.groupBy("club").agg(
         F.count(F.lit(1)).alias("matches"), F.max("match_date").alias("last_match_date"),
-        *[F.avg(m).alias(f"{m}_form") for m in FORM_METRICS])
+        *[F.avg(f"metrics.{m}").alias(f"{m}_form") for m in FORM_METRICS])
 
 
 def club_current_form(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,10 +375,25 @@ def club_current_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_form_of(fixture_log(spark, tables_dir))
 
 
-# Each club's means over its last eight rows (the form going into its next match).
-CLUB_CURRENT_FORM_SQL = """WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY club ORDER BY match_date DESC NULLS FIRST, log_id DESC) AS back
-  FROM fixture_log)
+# Each club's means over its latest eight matches (the form going into its next match).
+CLUB_CURRENT_FORM_SQL = """WITH m AS (
+  SELECT *, row_number() OVER (PARTITION BY club, match_date
+                               ORDER BY captured_at DESC NULLS LAST, log_id DESC) AS copy
+  FROM fixture_log WHERE match_date IS NOT NULL AND gf IS NOT NULL AND ga IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY club ORDER BY match_date DESC) AS back FROM m WHERE copy = 1)
 SELECT club, count(*) AS matches, max(match_date) AS last_match_date,
        """ + ",\n       ".join(f"avg({_metric_sql(m)}) AS {m}_form" for m in FORM_METRICS) + """
 FROM r WHERE back <= 8 GROUP BY club"""
+
+
+def form_by_season_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling form with the window restarted at each season of a club."""
+    log = fixture_log(spark, tables_dir).select(
+        "log_id", F.struct("club", "season").alias("club_season"), "match_date", *FORM_METRICS)
+    rows = rolling_means(log, "club_season", date_then_id("match_date", "log_id"), FORM_METRICS, FORM_WINDOW)
+    return rows.select("log_id", "club_season.club", "club_season.season", "match_date", *ROLLED)
+
+
+# Rolling form over eight matches of the same club and season.
+FORM_BY_SEASON_WINDOW_SQL = ROLLING_FORM_SQL.replace("PARTITION BY club", "PARTITION BY club, season").replace(
+    "log_id, club, match_date", "log_id, club, season, match_date")

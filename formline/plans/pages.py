@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from formline.functions.codes import parse_date, parse_double, parse_long, parse_score
 from formline.functions.names import absolute_url, name_from_url
 from formline.operators import extract as X
-from formline.operators.captures import failed_urls, usable_captures
+from formline.operators.captures import failed_urls, usable_captures, usable_ids
+from formline.operators.ordering import materialize
 from formline.sources.tables import web_captures
 
 # URL shapes of the three kinds of page the crawl reads.
@@ -171,8 +172,7 @@ def club_names_from_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def club_pages_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every club link joined to the usable capture of the page it points to."""
     links = club_links(spark, tables_dir)
-    pages = usable(spark, tables_dir).select(
-        F.col("url").alias("_fl_url"), "capture_id", "captured_at")
+    pages = usable_ids(web_captures(spark, tables_dir)).withColumnRenamed("url", "_fl_url")
     return (links.join(pages, links["target"] == pages["_fl_url"], "inner")
             .select("url", "pos", "target", "capture_id", "captured_at"))
 
@@ -180,8 +180,7 @@ def club_pages_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shooting_pages_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each club page's shooting link joined to the usable capture it points to."""
     links = shooting_links(spark, tables_dir).where(F.col("target").isNotNull())
-    pages = usable(spark, tables_dir).select(
-        F.col("url").alias("_fl_url"), "capture_id", "captured_at")
+    pages = usable_ids(web_captures(spark, tables_dir)).withColumnRenamed("url", "_fl_url")
     return (links.join(pages, links["target"] == pages["_fl_url"], "inner")
             .select("url", "target", "capture_id", "captured_at"))
 
@@ -205,7 +204,7 @@ def match_stats(fixtures: DataFrame, links: DataFrame, shots: DataFrame) -> Data
 
 def match_stats_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every club page's fixture rows joined to its shooting rows on the date."""
-    parsed = _parsed(spark, tables_dir, is_club_page() | is_shooting_page())
+    parsed = materialize(_parsed(spark, tables_dir, is_club_page() | is_shooting_page()), "read_pages")
     clubs = parsed.where(is_club_page())
     joined = match_stats(fixtures_rows(clubs), shooting_link_rows(clubs),
                          shooting_rows(parsed.where(is_shooting_page())))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formline.functions.codes import parse_double, parse_long
 from formline.functions.names import strip_marker
 from formline.operators.extract import cell, read_pages
+from formline.operators.ordering import materialize
 from formline.plans.pages import is_season_page, season_table_rows, usable
 from formline.session import work_path
 from formline.sources.tables import crawl_starts
@@ -92,7 +93,7 @@ def opponent_shooting_squads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def season_profile_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles(_season_rows(spark, tables_dir))
+    return profiles(materialize(_season_rows(spark, tables_dir), "season_rows"))  # read once, joined four times
 
 
 def season_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,4 +113,4 @@ def season_profile_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_dropped_squads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squads the profile's inner joins lose, with the tables that hold them."""
-    return dropped_squads(_season_rows(spark, tables_dir))
+    return dropped_squads(materialize(_season_rows(spark, tables_dir), "season_rows"))

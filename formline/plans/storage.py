@@ -124,8 +124,11 @@ VISIT = ["start_id", "hop", "link_pos", "club_url"]
 
 
 def _visit_digest(log: DataFrame) -> DataFrame:
-    """Per visit: row count and an order-free digest of its rows."""
-    row_hash = F.xxhash64(*[F.col(c) for c in LOG_COLUMNS])
+    """Per visit: row count and an order-free digest of its rows.
+
+    The hash skips nulls, so each column's null flag is hashed too.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in LOG_COLUMNS], *[F.col(c).isNull() for c in LOG_COLUMNS])
     return log.groupBy(*VISIT).agg(F.count(F.lit(1)).alias("_fl_n"),
                                    F.sum(row_hash.cast("decimal(38,0)")).alias("_fl_sum"))
 
@@ -154,12 +157,15 @@ class MatchLogStore:
     each batch the crawl runs over that table, and the stored log is merged by visit: a visit whose
     rows changed is replaced, a visit no longer reached is removed, and an
     unchanged visit keeps its rows.  Each batch writes a new version of the
-    log, so a failed batch leaves the previous version intact.
+    log, so a failed batch leaves the previous version intact.  A store opened on
+    an existing folder goes on from the last finished version.
     """
 
     def __init__(self, spark: SparkSession, root: str, starts: DataFrame):
         self.spark, self.root, self.starts = spark, root, starts
         self.version = 0
+        while path_exists(spark, f"{root}/log/v={self.version + 1}/_SUCCESS"):
+            self.version += 1
 
     def add_captures(self, captures: DataFrame) -> DataFrame:
         ok = captures.where(is_success()).select("capture_id", "url", "captured_at", "html")

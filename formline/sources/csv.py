@@ -25,6 +25,9 @@ _COMMON = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": _TIMESTAMP,
     "timestampNTZFormat": _TIMESTAMP,
+    # Writers trim text by default.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

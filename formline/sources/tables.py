@@ -54,7 +54,18 @@ CRAWL_STARTS = T.StructType([
     T.StructField("added_at", T.TimestampNTZType()),
 ])
 
+UPCOMING_FIXTURES = T.StructType([
+    T.StructField("fixture_id", T.LongType()),
+    T.StructField("match_date", T.DateType()),
+    T.StructField("comp", T.StringType()),
+    T.StructField("venue", T.StringType()),
+    T.StructField("club", T.StringType()),
+    T.StructField("opponent", T.StringType()),
+    T.StructField("listed_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
+    "upcoming_fixtures": UPCOMING_FIXTURES,
     "fixture_log": FIXTURE_LOG,
     "name_aliases": NAME_ALIASES,
     "web_captures": WEB_CAPTURES,
@@ -75,6 +86,10 @@ def fixture_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fixture_log")
 
 
+def upcoming_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "upcoming_fixtures")
+
+
 def name_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "name_aliases")
 

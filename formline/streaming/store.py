@@ -76,15 +76,17 @@ def merge_latest(rows: DataFrame, table: str, key: str = "url") -> list[int]:
     Only the buckets the batch touches are recomputed, from their current
     rows and the batch; the result is materialized first (so the table is not
     read while it is rewritten) and then replaces those buckets.  Taking the
-    latest is idempotent, so a replayed batch changes nothing.  Returns the
-    touched buckets.
+    latest is idempotent, so a replayed batch changes nothing.  An empty first
+    batch makes an empty table.  Returns the touched buckets.
     """
-    touched = touched_buckets(rows)
+    spark = rows.sparkSession
+    rows = materialize(rows, "batch")  # the batch is used three times below
+    exists = path_exists(spark, table)
+    touched = touched_buckets(rows) or ([] if exists else [0])
     if not touched:
         return touched
-    spark = rows.sparkSession
     candidates = rows
-    if path_exists(spark, table):
+    if exists:
         current = (spark.read.parquet(table).where(F.col(BUCKET).isin(touched) & F.col(LIVE))
                    .drop(LIVE).select(*rows.columns))
         candidates = current.unionByName(rows)

@@ -54,6 +54,11 @@ def test_spans_missing_end_tags_nested_and_headless_tables():
     assert "in" in outer["text"]
 
 
+def test_long_spans_keep_every_cell():
+    tables, _ = read_page("<table><tr><td colspan=1500>x<td>y</table>")
+    assert tables[0]["rows"] == [["x"] * 1500 + ["y"]]
+
+
 def test_null_and_empty_pages():
     assert read_page(None) == ([], [])
     assert read_page("") == ([], [])
