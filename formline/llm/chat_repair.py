@@ -107,12 +107,17 @@ def _render(role: str, text: str, fresh: bool) -> str:
     return f"<|{role}|>\n{text}\n" if fresh else f"{text}\n"
 
 
-def _repair(turns: pd.DataFrame) -> pd.DataFrame:
+def _pieces(turns: pd.DataFrame) -> list[tuple[int, int]]:
+    """Where the turns of each conversation start and end, in turns sorted by conversation."""
+    conv = pd.factorize(turns["conv"], use_na_sentinel=False)[0]
+    cuts = [0, *(np.flatnonzero(np.diff(conv)) + 1).tolist(), len(conv)]
+    return list(zip(cuts, cuts[1:]))
+
+
+def _repair(roles: list, texts: list, first: int, last: int, ends: bool) -> list[list]:
     """Repaired turns of one piece of a conversation inside a block."""
-    roles = turns["role"].tolist()
-    first, last, ends = (turns[c].iloc[0] for c in ("first", "last", "ends"))
-    out, state = [], int(first)
-    for role, text, after in zip(roles, turns["text"], best_states(roles, int(first), int(last))):
+    out, state = [], first
+    for role, text, after in zip(roles, texts, best_states(roles, first, last)):
         before, name = ROLES[state], ROLES[after]
         cost, action = _step(before, name, _known(role))
         inserted = [] if action == "merge" else _BETWEEN[before, name]
@@ -125,8 +130,7 @@ def _repair(turns: pd.DataFrame) -> pd.DataFrame:
         out[-1][2] += len(closing)
         out[-1][3] += INSERT * len(closing)
         out[-1][4] += "".join(_render(r, "", True) for r in closing)
-    fixed = pd.DataFrame(out, columns=["repaired_role", "action", "n_inserted", "cost", "rendered"])
-    return pd.concat([turns[["conv", "turn", "role"]].reset_index(drop=True), fixed], axis=1)
+    return out
 
 
 def repair_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
@@ -145,10 +149,10 @@ def repair_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     placed = placed.withColumn("block", F.expr(f"pos div {BLOCK_TURNS}"))
 
     def sum_up(key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for conv, part in piece.sort_values("pos").groupby("conv", dropna=False, sort=False):
-            out.append({"block": key[0], "conv": conv, "costs": block_costs(part["role"].tolist()).ravel()})
-        return pd.DataFrame(out).astype({"conv": "Int64"})
+        piece = piece.sort_values("pos")
+        roles, parts = piece["role"].tolist(), _pieces(piece)
+        return pd.DataFrame({"block": key[0], "conv": piece["conv"].iloc[[a for a, _ in parts]].astype("Int64"),
+                             "costs": [block_costs(roles[a:b]).ravel() for a, b in parts]})
 
     pieces = placed.select("block", "conv", "role", "pos").groupBy("block").applyInPandas(
         sum_up, "block bigint, conv bigint, costs array<bigint>")
@@ -159,8 +163,12 @@ def repair_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         borders, (F.col("in_block") == F.col("block")) & F.col("conv").eqNullSafe(F.col("of")))
 
     def repair(piece: pd.DataFrame) -> pd.DataFrame:
-        piece = piece.sort_values("pos")
-        return pd.concat([_repair(part) for _, part in piece.groupby("conv", dropna=False, sort=False)])
+        piece = piece.sort_values("pos").reset_index(drop=True)
+        roles, texts, first, last, ends = (piece[c].tolist() for c in ("role", "text", "first", "last", "ends"))
+        fixed = [turn for a, b in _pieces(piece)
+                 for turn in _repair(roles[a:b], texts[a:b], first[a], last[a], ends[a])]
+        columns = ["repaired_role", "action", "n_inserted", "cost", "rendered"]
+        return pd.concat([piece[["conv", "turn", "role"]], pd.DataFrame(fixed, columns=columns)], axis=1)
 
     return known.drop("of", "in_block").groupBy("block").applyInPandas(
         repair, "conv bigint, turn bigint, role string, repaired_role string, action string, n_inserted int, "
