@@ -38,7 +38,8 @@ class Crawl:
     def __init__(self, captures: DataFrame | None, starts: DataFrame,
                  parsed: DataFrame | None = None):
         """``parsed`` (url, tables, anchors), when given, holds the already read
-        usable page of every URL and replaces reading ``captures``."""
+        usable pages and replaces reading ``captures``.  Without ``captures`` it
+        also says which URLs are usable."""
         if captures is None and parsed is None:
             raise ValueError("give captures or parsed pages")
         self.captures = captures
@@ -49,7 +50,7 @@ class Crawl:
     # -- pages ------------------------------------------------------------------
     @cached_property
     def usable_urls(self) -> DataFrame:
-        if self._parsed is not None:
+        if self.captures is None:
             return self._parsed.select("url").distinct().checkpoint(eager=True)
         return (self.captures.where(is_success()).select("url").distinct()
                 .checkpoint(eager=True))
@@ -124,12 +125,7 @@ class Crawl:
 
     def log(self, with_visit: bool = False) -> DataFrame:
         """The match log: one row per visit and kept fixture-shooting pair."""
-        m = self.match_rows.withColumnRenamed("url", "_fl_club").withColumnRenamed("row_idx", "row_index")
-        v = self.visits
-        cond = (v["club_url"] == m["_fl_club"]) & (v["competition"] == m["comp"])
-        out = v.join(m, cond, "inner").withColumn("club", name_from_url("club_url"))
-        extra = ["link_pos"] if with_visit else []
-        return out.select(*LOG_COLUMNS, *extra)
+        return visit_rows(self.visits, self.match_rows, with_visit)
 
     # -- reports --------------------------------------------------------------------
     def skipped_visits(self) -> DataFrame:
@@ -177,6 +173,15 @@ class Crawl:
         return missing.join(status, "url", "left").select("url", kind.alias("kind"), "latest_status")
 
 
+def visit_rows(visits: DataFrame, match_rows: DataFrame, with_visit: bool = False) -> DataFrame:
+    """Log rows of the visits: the club page's matches in the start's competition."""
+    m = match_rows.withColumnRenamed("url", "_fl_club").withColumnRenamed("row_idx", "row_index")
+    cond = (visits["club_url"] == m["_fl_club"]) & (visits["competition"] == m["comp"])
+    out = visits.join(m, cond, "inner").withColumn("club", name_from_url("club_url"))
+    extra = ["link_pos"] if with_visit else []
+    return out.select(*LOG_COLUMNS, *extra)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -190,7 +195,13 @@ def crawl_of(spark: SparkSession, tables_dir: str) -> Crawl:
 
 def season_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each start's season pages, one hop per label, with their season label."""
-    return crawl_of(spark, tables_dir).chain.select("start_id", "hop", "season", "url")
+    captures = web_captures(spark, tables_dir)
+    # Only a page whose source has the link's class can lead on (a class may be written in
+    # character references), so the others are not read.
+    html = F.col("html")
+    leading = usable_captures(captures).where(html.contains(P.PREV_CLASS) | html.contains("&#"))
+    crawl = Crawl(captures, crawl_starts(spark, tables_dir), parsed=read_pages(leading, ["url"], tables=False))
+    return crawl.chain.select("start_id", "hop", "season", "url")
 
 
 def match_log_of(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,27 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formline.plans.crawl import crawl_of
+from formline.operators.ordering import materialize
+from formline.plans.crawl import Crawl, crawl_of
 from formline.plans.form import FEATURE_COLUMNS, build_features
 from formline.plans.modeling import Holdout
+from formline.plans.pages import season_table_rows
+from formline.plans.profile import profiles
 from formline.session import work_path
 from formline.sources.tables import name_aliases
 
 CAPTURE_FEATURE_COLUMNS = [c for c in FEATURE_COLUMNS if c != "log_id"]
 
 
-def features_from_captures_of(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Crawl, extract and join the match log, then clean and roll it.
+def crawled_features(crawl: Crawl, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Features of the crawled match log, each with its ``start_id``, and the code dictionary.
 
     The crawled log has no row id: rows of one club and date are ordered by
     club page, fixture row, shooting row and then by visit, which only
     orders rows that are otherwise identical.
     """
-    log = crawl_of(spark, tables_dir).log(with_visit=True).withColumnRenamed("row_index", "_fl_row")
+    log = crawl.log(with_visit=True).withColumnRenamed("row_index", "_fl_row")
     tiebreak = [F.col(c).asc() for c in
                 ("club_url", "_fl_row", "shooting_row", "start_id", "hop", "link_pos")]
-    features, dictionary = build_features(log, name_aliases(spark, tables_dir), tiebreak=tiebreak)
-    return features.select(*CAPTURE_FEATURE_COLUMNS), dictionary
+    features, dictionary = build_features(log, aliases, tiebreak=tiebreak)
+    return features.select("start_id", *CAPTURE_FEATURE_COLUMNS), dictionary
+
+
+def features_from_captures_of(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Crawl, extract and join the match log, then clean and roll it."""
+    features, dictionary = crawled_features(crawl_of(spark, tables_dir), name_aliases(spark, tables_dir))
+    return features.drop("start_id"), dictionary
 
 
 def features_from_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +46,26 @@ def features_from_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/features").select(*CAPTURE_FEATURE_COLUMNS)
 
 
+def features_with_profiles(crawl: Crawl, aliases: DataFrame) -> DataFrame:
+    """Feature rows with their club's profile on the page that the crawl started from.
+
+    A club without a profile keeps its rows, with nulls; one with several has its rows
+    once for each.
+    """
+    features, _ = crawled_features(crawl, aliases)
+    starts = crawl.starts.select(F.col("start_id").alias("_fl_start"), "url")
+    pages = crawl.season_pages.join(starts.select("url").distinct(), "url", "left_semi")
+    page_rows = materialize(season_table_rows(pages), "season_rows")  # joined four times
+    current = profiles(page_rows).join(starts, "url").drop("url")
+    same_club = (F.col("start_id") == F.col("_fl_start")) & (F.col("club") == F.col("squad"))
+    return features.join(current, same_club, "left").drop("_fl_start", "squad")
+
+
+def profile_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent form and current season statistics of each club, side by side."""
+    return features_with_profiles(crawl_of(spark, tables_dir), name_aliases(spark, tables_dir))
+
+
 def holdout_from_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages to holdout accuracy and precision of the win forest."""
     features, dictionary = features_from_captures_of(spark, tables_dir)

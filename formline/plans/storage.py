@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formline.operators.captures import is_success, usable_captures
 from formline.operators.extract import read_pages
-from formline.plans.crawl import LOG_COLUMNS, Crawl
+from formline.plans.crawl import LOG_COLUMNS, Crawl, visit_rows
 from formline.plans.form import FEATURE_COLUMNS, feature_table_of
 from formline.session import path_exists, work_path
 from formline.sources.csv import INDEX_FIELD, read_indexed_csv, write_indexed_csv
@@ -44,45 +46,59 @@ def feature_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- restartable build ------------------------------------------------------------
 
-VISIT_BATCHES = 4
+GROUP = "_fl_group"
 
 
-def _visit_batch() -> F.Column:
-    return F.pmod(F.xxhash64("start_id", "hop", "link_pos"), F.lit(VISIT_BATCHES))
+def _stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as written to ``path``, by this run or by an earlier one; split by group if it has groups."""
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        if GROUP in df.columns:
+            df.repartition(GROUP).write.mode("overwrite").partitionBy(GROUP).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def build_log_resumable(captures: DataFrame, starts: DataFrame, out_dir: str,
                         stop_after: int | None = None) -> bool:
-    """Build the match log in visit batches, recording each finished batch.
-
-    The read pages are written once to ``out_dir/pages`` and reused by any
-    rerun, so a restart does not read pages again.  Each batch's rows are
-    written to their own folder, then a progress record listing the batch's
-    visits (start_id, hop, link position, club_url) is written.  A rerun
-    with the same ``out_dir`` skips batches that have a progress record and
-    redoes (overwrites) any other, so a stop at any point neither loses nor
-    repeats visits.  ``stop_after`` ends the run after that many batches
-    (used to exercise resuming).  Returns True once every batch is done.
+    """Build the match log in groups of visits, recording each finished group.
+
+    The read pages, their matches and the visits are written once under
+    ``out_dir`` and reused by any rerun, so a restart repeats none of that work.
+    Visits are grouped by club page, in about as many groups as a group has
+    visits: both the number of jobs and what a stop can lose stay small as the
+    log grows, and each job reads its own group alone.  A group's rows are
+    written to their own folder, then a progress record listing its visits
+    (start_id, hop, link position, club_url).  A rerun with the same ``out_dir``
+    skips groups that have a progress record and redoes (overwrites) any other,
+    so a stop at any point neither loses nor repeats visits.  ``stop_after`` ends
+    the run after that many groups (used to exercise resuming).  Returns True
+    once every group is done.
     """
     spark = starts.sparkSession
-    pages = f"{out_dir}/pages"
-    if not path_exists(spark, f"{pages}/_SUCCESS"):
-        read_pages(usable_captures(captures), ["url"]).write.mode("overwrite").parquet(pages)
-    crawl = Crawl(None, starts, parsed=spark.read.parquet(pages))
+    pages = _stored_once(read_pages(usable_captures(captures), ["url"]), f"{out_dir}/pages")
+    crawl = Crawl(None, starts, parsed=pages)
+    crawled = _stored_once(crawl.visits, f"{out_dir}/crawled")
+    groups = 1 + isqrt(crawled.count())
+
+    def grouped(df: DataFrame, url: str, name: str) -> DataFrame:
+        group = F.pmod(F.xxhash64(url), F.lit(groups)).cast("int")
+        return _stored_once(df.withColumn(GROUP, group), f"{out_dir}/{name}")
+
+    visits = grouped(crawled, "club_url", "visits")
+    matches = grouped(crawl.match_rows, "url", "matches")
     done = _finished_batches(spark, out_dir)
-    log = crawl.log(with_visit=True).withColumn("_fl_batch", _visit_batch())
-    visits = crawl.visits.withColumn("_fl_batch", _visit_batch())
     ran = 0
-    for batch in range(VISIT_BATCHES):
-        if batch in done:
+    for group in range(groups):
+        if group in done:
             continue
         if stop_after is not None and ran >= stop_after:
             return False
-        rows = log.where(F.col("_fl_batch") == batch).drop("_fl_batch")
-        rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch}")
-        (visits.where(F.col("_fl_batch") == batch)
-         .select("start_id", "hop", "link_pos", "club_url")
-         .write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch}"))
+        own_visits, own_matches = (df.where(F.col(GROUP) == group).drop(GROUP) for df in (visits, matches))
+        visit_rows(own_visits, own_matches, with_visit=True).write.mode("overwrite").parquet(
+            f"{out_dir}/rows/batch={group}")
+        own_visits.select(*VISIT).write.mode("overwrite").parquet(f"{out_dir}/progress/batch={group}")
         ran += 1
     return True
 

@@ -37,6 +37,17 @@ def test_both_sides_of_a_fixture(spark):
                      (2, "club"): ("Elm", None, None, 0, None, 4.0), (2, "opponent"): (None, "Elm", None, None, 0, None)}
 
 
+def test_scorelines_are_no_worse_than_one_fixed_guess(spark, sf_0_01):
+    rows = modeling.scoreline_predictions(spark, sf_0_01).collect()
+    assert len({r.log_id for r in rows}) == len(rows) > 0
+    for goals in ("gf", "ga"):
+        actual = [r[goals] for r in rows]
+        error = sum(abs(r[goals] - r[f"predicted_{goals}"]) for r in rows) / len(rows)
+        fixed = min(sum(abs(a - guess) for a in actual) for guess in range(6)) / len(rows)
+        assert error <= fixed + 0.05
+        assert all(r[f"predicted_{goals}"] >= 0 for r in rows)
+
+
 def test_every_known_side_gets_a_probability(spark, sf_0_01):
     rows = modeling.next_match_predictions(spark, sf_0_01, max_depth=4).collect()
     assert len({(r.fixture_id, r.side) for r in rows}) == len(rows) > 0
