@@ -1,12 +1,17 @@
 """Text scores from a log-bilinear neural language model.
 
-Frequent words are units of their own; all others fall into classes by their endings.
-The model predicts the next unit from the two before it: the score of a unit is the
-product of its vector with the sum of two context vectors, plus a bias.  Every task
-trains by noise-contrastive estimation on its own part of the corpus and the weights are
-averaged, so all training text counts.  Scoring normalises over all units with batched
-matrix products and multiplies in the word's share of its class, so probabilities of
-all words, an unknown one per class included, add up to one.
+The most frequent words are units of their own; all others fall into classes by their
+endings.  The model predicts the next unit and then the word inside it, both from the two
+words before: the score of a unit is the product of its vector with the sum of the
+context vectors, plus a bias, and a class is halved by such scores until one word is
+left.  Every word that occurs often enough to learn from has vectors of its own, so the
+vocabulary grows with the corpus while a prediction's cost grows with its logarithm.
+Rarer words of a class share vectors and are told apart by their counts.
+
+Every task trains on its own part of the corpus, units by noise-contrastive estimation,
+and the weights are averaged, so all training text counts.  Scoring normalises over all
+units with batched matrix products, so probabilities of all words, an unknown one per
+class included, add up to one.
 """
 
 from __future__ import annotations
@@ -29,9 +34,15 @@ from formline.operators.ordering import materialize
 WORD_UNITS, CLASSES, DIMENSIONS = 255, 256, 16
 UNITS = 1 + WORD_UNITS + CLASSES  # unit 0 is the end of a text
 NOISE, BATCH, RATE = 64, 2048, 0.1
-# Words with at least this share of all tokens are sent to every task: a million at most.
+# Words that occur so often have vectors of their own and are sent to every task.
+OWN_COUNT = 20
+# So are words with at least this share of all tokens: a million at most.
 COMMON_SHARE = 1e-6
+# Where sums of squared gradients begin for single words and choices.
+OWN_SQUARE = 1 / BATCH**2
 _COUNTER_WORDS = 500_000
+_ROWS = 10_000
+_CACHED = 128  # contexts whose scores fit a core's cache
 _HASH_SEED = 42
 END = b""
 
@@ -44,90 +55,173 @@ def class_of(word: bytes) -> int:
     return 1 + WORD_UNITS + crc32(word[-2:]) % CLASSES
 
 
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``first`` on, as many as its size, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(first - offsets(sizes)[:-1], sizes)
+
+
+@dataclass
+class Tree:
+    """Leaves in order of their units; each unit is halved by weight down to single leaves.
+
+    A choice has the number of the first leaf on its right side.
+    """
+
+    unit: np.ndarray  # of each leaf
+    starts: np.ndarray  # where each leaf's choices begin, and the end of the last
+    choices: np.ndarray
+    bias: np.ndarray  # log odds of the right side by weight alone
+
+    @classmethod
+    def halved(cls, unit: np.ndarray, weight: np.ndarray) -> Tree:
+        """``unit`` is sorted and names every unit."""
+        ends = np.append(0.0, np.cumsum(weight))
+        low, high = (np.searchsorted(unit, np.arange(UNITS), side) for side in ("left", "right"))
+        leaves, choices, bias = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(len(unit))
+        while (wide := high - low > 1).any():
+            low, high = low[wide], high[wide]
+            middle = np.clip(np.searchsorted(ends, (ends[low] + ends[high]) / 2), low + 1, high - 1)
+            bias[middle] = np.log((ends[high] - ends[middle]) / (ends[middle] - ends[low]))
+            leaves.append(_ranges(low, high - low))
+            choices.append(np.repeat(middle, high - low))
+            low, high = np.append(low, middle), np.append(middle, high)
+        leaf = np.concatenate(leaves)
+        order = np.argsort(leaf, kind="stable")
+        return cls(unit, offsets(np.bincount(leaf, minlength=len(unit))),
+                   np.concatenate(choices)[order].astype(np.int32), bias)
+
+    def paths(self, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to the leaves: whose they are, their numbers and whether they go right."""
+        first = self.starts[leaf]
+        sizes = self.starts[leaf + 1] - first
+        whose = np.repeat(np.arange(len(leaf)), sizes)
+        choice = self.choices[_ranges(first, sizes)]
+        return whose, choice, leaf[whose] >= choice
+
+
 @dataclass
 class Model:
-    """Weights of the network."""
+    """Weights of the network: rows of all units, then of all leaves or, in the last two, choices."""
 
-    before: np.ndarray  # context vectors of the last unit
+    before: np.ndarray  # context vectors of the last word
     earlier: np.ndarray  # context vectors of the one before it
-    after: np.ndarray  # vectors of the predicted unit
+    after: np.ndarray  # vectors of the predicted unit and of the choices inside it
     bias: np.ndarray
+    tree: Tree
 
     @classmethod
-    def start(cls, shares: np.ndarray, seed: int = 3) -> Model:
+    def start(cls, shares: np.ndarray, seed: int = 3, tree: Tree | None = None) -> Model:
+        """Predictions by shares alone; without a tree each unit is one leaf."""
+        tree = tree or Tree.halved(np.arange(UNITS), shares)
         draw = np.random.default_rng(seed).normal
-        return cls(*(draw(0, 0.1, (UNITS, DIMENSIONS)).astype(np.float32) for _ in range(3)),
-                   np.log(shares).astype(np.float32))
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in (self.before, self.earlier, self.after, self.bias)])
-
-    @classmethod
-    def from_flat(cls, flat: np.ndarray) -> Model:
-        size = UNITS * DIMENSIONS
-        parts = [flat[k * size:(k + 1) * size].reshape(UNITS, DIMENSIONS).astype(np.float32) for k in range(3)]
-        return cls(*parts, flat[3 * size:].astype(np.float32))
-
-    def log_probabilities(self, last: np.ndarray, earlier: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of each unit in its context, normalised over all units."""
-        contexts, which = np.unique(last * UNITS + earlier, return_inverse=True)
-        vectors = self.before[contexts // UNITS] + self.earlier[contexts % UNITS]
+        own = np.zeros((len(tree.unit), DIMENSIONS))
+        return cls(*(np.concatenate([draw(0, 0.1, (UNITS, DIMENSIONS)), own]).astype(np.float32) for _ in range(3)),
+                   np.append(np.log(shares), tree.bias).astype(np.float32), tree)
+
+    def contexts(self, last: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """The sum of the vectors of two leaves and their units."""
+        unit = self.tree.unit
+        return (self.before[unit[last]] + self.before[UNITS + last]
+                + self.earlier[unit[earlier]] + self.earlier[UNITS + earlier])
+
+    def log_probabilities(self, last: np.ndarray, earlier: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        """Natural log of the probability of each leaf in its context, normalised over all leaves."""
+        size = len(self.tree.unit)
+        contexts, which = np.unique(last * size + earlier, return_inverse=True)
+        vectors = self.contexts(contexts // size, contexts % size)
         log_sum = np.empty(len(contexts))
-        for k in range(0, len(contexts), BATCH):
-            scores = vectors[k:k + BATCH] @ self.after.T + self.bias
+        after, bias = self.after[:UNITS].T, self.bias[:UNITS]
+        for k in range(0, len(contexts), _CACHED):
+            scores = vectors[k:k + _CACHED] @ after
+            scores += bias
             top = scores.max(axis=1)
-            log_sum[k:k + BATCH] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
-        scores = np.einsum("ij,ij->i", vectors[which], self.after[unit]) + self.bias[unit]
-        return scores - log_sum[which]
-
-
-def _sum_rows(at: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the rows of each unit."""
-    total = np.zeros((UNITS, rows.shape[1]), dtype=np.float32)
-    order = np.argsort(at, kind="stable")
-    sorted_at = at[order]
-    first = np.flatnonzero(np.append(True, sorted_at[1:] != sorted_at[:-1]))
-    total[sorted_at[first]] = np.add.reduceat(rows[order], first, axis=0)
-    return total
+            scores -= top[:, None]
+            log_sum[k:k + _CACHED] = top + np.log(np.exp(scores, out=scores).sum(axis=1))
+        unit = self.tree.unit[leaf]
+        logs = np.einsum("ij,ij->i", vectors[which], self.after[unit]) + self.bias[unit] - log_sum[which]
+        for k in range(0, len(leaf), BATCH):
+            whose, choice, right = self.tree.paths(leaf[k:k + BATCH])
+            odds = np.einsum("ij,ij->i", vectors[which[k:k + BATCH]][whose], self.after[UNITS + choice])
+            odds += self.bias[UNITS + choice]
+            logs[k:k + BATCH] -= np.bincount(whose, np.logaddexp(np.float32(0), np.where(right, -odds, odds)),
+                                             len(leaf[k:k + BATCH]))
+        return logs
 
 
 class Learner:
-    """Noise-contrastive estimation with steps that shrink as a weight's gradients add up."""
+    """Gradient steps that shrink as a weight's gradients add up."""
 
     def __init__(self, model: Model, shares: np.ndarray, seed: int = 11):
         self.model, self.rng = model, np.random.default_rng(seed)
         self.log_noise = np.log(NOISE * shares).astype(np.float32)
         self.cumulative = np.cumsum(shares)
-        self.weights = [model.before, model.earlier, model.after, model.bias]
+        self.weights = [model.before, model.earlier, model.after, model.bias[:, None]]
         self.squares = [np.full_like(w, 1e-4) for w in self.weights]
-
-    def learn(self, last: np.ndarray, earlier: np.ndarray, unit: np.ndarray) -> None:
-        """One pass over the units of some texts; noise is drawn by the units' shares."""
-        model = self.model
-        for k in range(0, len(unit), BATCH):
-            h1, h2, u = last[k:k + BATCH], earlier[k:k + BATCH], unit[k:k + BATCH]
+        for square in self.squares:
+            square[UNITS:] = OWN_SQUARE  # a single word's part in a batch is small
+        vectors = np.zeros_like(model.after)  # of zeros between steps
+        self.totals = [vectors, vectors, vectors, np.zeros_like(self.weights[3])]
+        self.seen = np.zeros(len(model.tree.unit), dtype=np.int64)
+
+    def learn(self, last: np.ndarray, earlier: np.ndarray, leaf: np.ndarray) -> None:
+        """One pass over the leaves of some texts; noise is drawn by the units' shares."""
+        model, unit = self.model, self.model.tree.unit
+        self.seen += np.bincount(leaf, minlength=len(unit))
+        for k in range(0, len(leaf), BATCH):
+            h1, h2, w = last[k:k + BATCH], earlier[k:k + BATCH], leaf[k:k + BATCH]
+            u = unit[w]
             noise = np.minimum(np.searchsorted(self.cumulative, self.rng.random(NOISE) * self.cumulative[-1]),
                                UNITS - 1)
-            context = model.before[h1] + model.earlier[h2]
+            context = model.contexts(h1, h2)
             true, drawn = model.after[u], model.after[noise]
             real = np.einsum("ij,ij->i", context, true) + model.bias[u] - self.log_noise[u]
             false = context @ drawn.T + model.bias[noise] - self.log_noise[noise]
             real = -1 / (1 + np.exp(np.clip(real, -30, 30))) / len(u)
             false = 1 / (1 + np.exp(-np.clip(false, -30, 30))) / len(u)
             turn = real[:, None] * true + false @ drawn
-            gradients = [
-                _sum_rows(h1, turn), _sum_rows(h2, turn),
-                _sum_rows(np.concatenate([u, noise]), np.concatenate([real[:, None] * context, false.T @ context])),
-                np.bincount(u, real, UNITS) + np.bincount(noise, false.sum(axis=0), UNITS)]
-            for weight, square, gradient in zip(self.weights, self.squares, gradients):
-                square += gradient * gradient
-                weight -= (RATE * gradient / np.sqrt(square)).astype(np.float32)
-
-
-def _contexts(units: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The unit before each and the one before that; texts begin after two ends."""
-    last, earlier = np.zeros_like(units), np.zeros_like(units)
-    last[1:], earlier[2:] = units[:-1], units[:-2]
+
+            whose, choice, right = model.tree.paths(w)
+            vectors, led = model.after[UNITS + choice], context[whose]
+            odds = np.einsum("ij,ij->i", led, vectors) + model.bias[UNITS + choice]
+            wrong = ((1 / (1 + np.exp(-np.clip(odds, -30, 30))) - right) / len(u)).astype(np.float32)
+            if len(whose):
+                first = np.flatnonzero(np.append(True, whose[1:] != whose[:-1]))
+                turn[whose[first]] += np.add.reduceat(wrong[:, None] * vectors, first, axis=0)
+
+            both = np.concatenate([turn, turn])
+            self._step(0, np.concatenate([unit[h1], UNITS + h1]), both)
+            self._step(1, np.concatenate([unit[h2], UNITS + h2]), both)
+            at = np.concatenate([u, noise, UNITS + choice])
+            self._step(2, at, np.concatenate([real[:, None] * context, false.T @ context, wrong[:, None] * led]))
+            self._step(3, at, np.concatenate([real, false.sum(axis=0), wrong])[:, None])
+
+    def _step(self, k: int, at: np.ndarray, rows: np.ndarray) -> None:
+        """Move the weights numbered ``at`` against the sum of their rows."""
+        weight, squares, total, width = self.weights[k], self.squares[k], self.totals[k], rows.shape[1]
+        np.add.at(total.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), rows.ravel().astype(np.float32))
+        at = np.unique(at)
+        gradient = total[at]
+        total[at] = 0
+        square = squares[at] + gradient * gradient
+        squares[at] = square
+        weight[at] -= RATE * gradient / np.sqrt(square)
+
+    def learnt(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all rows that texts have changed, and their weights times their uses, then the uses."""
+        model, tree = self.model, self.model.tree
+        total = np.full(UNITS, self.seen.sum())
+        choices = np.bincount(tree.choices, np.repeat(self.seen, np.diff(tree.starts)), len(tree.unit))
+        words, choices = np.append(total, self.seen), np.append(total, choices)
+        at = np.flatnonzero((words > 0) | (choices > 0))
+        words, choices = words[at, None], choices[at, None]
+        return at, np.concatenate([model.before[at] * words, model.earlier[at] * words, model.after[at] * choices,
+                                   model.bias[at, None] * choices, words, choices], axis=1)
+
+
+def _contexts(leaves: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaf before each and the one before that; texts begin after two ends."""
+    last, earlier = np.zeros_like(leaves), np.zeros_like(leaves)
+    last[1:], earlier[2:] = leaves[:-1], leaves[:-2]
     last[starts[:-1]] = 0
     earlier[starts[:-1]] = 0
     second = starts[:-1] + 1
@@ -164,38 +258,56 @@ def count_tokens(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 class Scorer:
-    """What tasks need for scoring: common words, class sizes and the model."""
-
-    def __init__(self, common: dict[bytes, int], unit_of: dict[bytes, int], denominators: np.ndarray,
-                 shares: np.ndarray):
-        self.unit_of, self.denominators, self.shares = unit_of, denominators, shares
+    """What tasks need for scoring: common words, their places in the tree and the model."""
+
+    def __init__(self, common: dict[bytes, int], unit_of: dict[bytes, int], weights: np.ndarray):
+        """``weights`` has the counts plus one of each unit's words, an unknown one per class included."""
+        self.shares = weights / weights.sum()
+        own = sorted((w for w, n in common.items() if n >= OWN_COUNT and w != END and w not in unit_of),
+                     key=lambda w: (class_of(w), w[::-1]))  # like endings stand together
+        units = np.array([class_of(w) for w in own], dtype=np.int64)
+        sizes = np.array([common[w] + 1 for w in own], dtype=np.float64)
+        # The first leaf of a unit stands for all its words without a leaf of their own.
+        rest = weights - np.bincount(units, sizes, UNITS)
+        units, sizes = np.append(np.arange(UNITS), units), np.append(rest, sizes)
+        order = np.argsort(units, kind="stable")
+        self.tree, self.sizes = Tree.halved(units[order], sizes[order]), sizes[order]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.first = place[:UNITS]
+        leaf_of = dict(zip(own, place[UNITS:].tolist()))
         self.number = {word: k for k, word in enumerate(common)}
-        self.units = np.array([unit_of.get(w) or (0 if w == END else class_of(w)) for w in common], dtype=np.int64)
+        self.leaves = np.array([leaf_of[w] if w in leaf_of else self.first[unit_of.get(w) or self._unit(w)]
+                                for w in common], dtype=np.int64)
         self.logs = np.log10(np.array(list(common.values()), dtype=np.float64) + 1)
         self.model: Model | None = None
 
-    def units_of(self, texts: list[bytes]) -> tuple:
-        """Units of all tokens, their numbers among common words (or -1), rare words and text starts."""
+    @staticmethod
+    def _unit(word: bytes) -> int:
+        return 0 if word == END else class_of(word)
+
+    def leaves_of(self, texts: list[bytes]) -> tuple:
+        """Leaves of all tokens, their numbers among common words (or -1), rare words and text starts."""
         split, starts = _tokens(texts)
         get = self.number.get
         number = np.fromiter((get(w, -1) for words in split for w in words), np.int64, starts[-1])
         rare_at = np.flatnonzero(number < 0)
         flat = [w for words in split for w in words]
         rare = [flat[k] for k in rare_at.tolist()]
-        units = self.units[number] if len(self.units) else np.zeros(len(number), dtype=np.int64)
-        units[rare_at] = [0 if w == END else class_of(w) for w in rare]
-        return units, number, rare_at, rare, starts
+        leaves = self.leaves[number] if len(self.leaves) else np.zeros(len(number), dtype=np.int64)
+        leaves[rare_at] = self.first[np.array([self._unit(w) for w in rare], dtype=np.int64)]
+        return leaves, number, rare_at, rare, starts
 
     def parts(self, texts: list[bytes]) -> pa.StructArray:
         """Each text's sums over common words, and the hashes of its other words."""
-        units, number, rare_at, rare, starts = self.units_of(texts)
-        last, earlier = _contexts(units, starts)
-        model = self.model.log_probabilities(last, earlier, units) / np.log(10)
-        logs = np.zeros(len(units))
+        leaves, number, rare_at, rare, starts = self.leaves_of(texts)
+        last, earlier = _contexts(leaves, starts)
+        model = self.model.log_probabilities(last, earlier, leaves) / np.log(10)
+        logs = np.zeros(len(leaves))
         common = number >= 0
         logs[common] = self.logs[number[common]]
-        # A word's share of its unit: its count plus one, over that of all words of the unit.
-        model -= np.log10(self.denominators[units])
+        # A word's share of its leaf: its count plus one, over that of all words of the leaf.
+        model -= np.log10(self.sizes[leaves])
         hashes = np.fromiter((xxh64_intdigest(w, _HASH_SEED) for w in rare), np.uint64, len(rare)).view(np.int64)
         cuts = np.searchsorted(rare_at, starts)
         return pa.StructArray.from_arrays([
@@ -205,25 +317,37 @@ class Scorer:
 
 
 def _train(docs: DataFrame, text_col: str, scorer: Scorer) -> Model:
-    """The average of what every task learns from its texts, weighted by their tokens."""
+    """The average of what every task learns from its texts, each row weighted by its uses there."""
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
+    columns = [f"w{k}" for k in range(3 * DIMENSIONS + 1)]
+    uses = ["words"] * 2 * DIMENSIONS + ["choices"] * (DIMENSIONS + 1)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = shared.value, 0
-        learner = Learner(Model.start(own.shares), own.shares)
+        own = shared.value
+        learner = Learner(Model.start(own.shares, tree=own.tree), own.shares)
         for batch in batches:
             for texts in slices(batch.column(0)):
-                units, *_, starts = own.units_of(texts)
-                learner.learn(*_contexts(units, starts), units)
-                seen += len(units)
-        if seen:
-            flat = learner.model.flat().astype(np.float64) * seen
-            yield pa.record_batch({"place": np.arange(len(flat) + 1), "value": np.append(flat, seen)})
-
-    sums = (docs.select(F.col(f"`{text_col}`")).mapInArrow(work, "place bigint, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place"))
-    flat = sums["value"].to_numpy()
-    return Model.from_flat(flat[:-1] / flat[-1]) if len(flat) else Model.start(scorer.shares)
+                leaves, *_, starts = own.leaves_of(texts)
+                learner.learn(*_contexts(leaves, starts), leaves)
+        at, rows = learner.learnt() if learner.seen.any() else (np.zeros(0, np.int64), None)
+        for k in range(0, len(at), _ROWS):
+            part = rows[k:k + _ROWS].astype(np.float32)
+            yield pa.record_batch([at[k:k + _ROWS], *(np.ascontiguousarray(c) for c in part.T)],
+                                  names=["place", *columns, "words", "choices"])
+
+    names = [*columns, "words", "choices"]
+    schema = ", ".join(["place bigint", *(f"{c} float" for c in names)])
+    # One task a core: each sends the vectors of all its words, however much text it reads.
+    texts = docs.select(F.col(f"`{text_col}`")).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    sums = (texts.mapInArrow(work, schema).groupBy("place").agg(*[F.sum(c).alias(c) for c in names]))
+    means = sums.select("place", *[F.try_divide(c, use).cast("float").alias(c)
+                                   for c, use in zip(columns, uses)]).toArrow()
+    model, at = Model.start(scorer.shares, tree=scorer.tree), means["place"].to_numpy()
+    for k, column in enumerate(columns):
+        weight = [model.before, model.earlier, model.after, model.bias[:, None]][k // DIMENSIONS][:, k % DIMENSIONS]
+        mean = means[column].to_numpy()  # not a number: never used
+        weight[at] = np.where(np.isnan(mean), weight[at], mean)
+    return model
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,23 +368,21 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     total = total or 0
 
-    # No more than 1 / COMMON_SHARE words can have that share of all tokens.
-    common_rows = counts.where(F.col("count") >= COMMON_SHARE * total)
+    common_rows = counts.where(F.col("count") >= min(OWN_COUNT, COMMON_SHARE * total))
     common = dict(zip(*(column.to_pylist() for column in common_rows.select("word", "count").toArrow().columns)))
     frequent = sorted((w for w in common if w != END), key=lambda w: (-common[w], w))[:WORD_UNITS]
     unit_of = {word: 1 + k for k, word in enumerate(frequent)}
     # Each class also holds one unknown word, as if its count were zero.
-    denominators = np.ones(UNITS)
+    weights = np.ones(UNITS)
     for unit, size in counts.where("length(word) > 0").groupBy("unit").agg(
             F.sum(F.col("count") + 1)).collect():
-        denominators[unit] += size
+        weights[unit] += size
     for word, unit in unit_of.items():
-        denominators[class_of(word)] -= common[word] + 1
-        denominators[unit] = common[word] + 1
-    denominators[0] = common.get(END, 0) + 1
-    shares = denominators / denominators.sum()
+        weights[class_of(word)] -= common[word] + 1
+        weights[unit] = common[word] + 1
+    weights[0] = common.get(END, 0) + 1
 
-    scorer = Scorer(common, unit_of, denominators, shares)
+    scorer = Scorer(common, unit_of, weights)
     scorer.model = _train(taught, "text", scorer)
     shared = spark.sparkContext.broadcast(scorer)
 

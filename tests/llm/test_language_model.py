@@ -54,3 +54,26 @@ def test_probabilities_add_up_to_one():
     for last, earlier in ((0, 0), (5, 300)):
         logs = model.log_probabilities(np.full_like(units, last), np.full_like(units, earlier), units)
         assert isclose(np.exp(logs).sum(), 1, rel_tol=1e-5)
+
+
+def test_frequent_words_with_one_ending_are_told_apart(spark):
+    # Made up for the test: the two last words of a class each follow a word of their own.
+    filler = " ".join(f"w{k}" for k in range(300))
+    right, exchanged = "north solara south velara", "north velara south solara"
+    rows = [(k, f"{filler} {filler} {right}") for k in range(200)] + [(1000, right), (1001, exchanged)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert scores[1000] > scores[1001] + 0.1
+
+
+def test_probabilities_of_all_leaves_add_up_to_one():
+    rng = np.random.default_rng(2)
+    units = np.sort(np.append(np.arange(language_model.UNITS), rng.integers(256, language_model.UNITS, 3000)))
+    tree = language_model.Tree.halved(units, rng.integers(1, 1000, len(units)))
+    model = language_model.Model.start(np.full(language_model.UNITS, 1 / language_model.UNITS), tree=tree)
+    for weight in (model.before, model.earlier, model.after):
+        weight += rng.normal(0, 0.5, weight.shape)
+    leaves = np.arange(len(units))
+    for last, earlier in ((0, 0), (5, 3000)):
+        logs = model.log_probabilities(np.full_like(leaves, last), np.full_like(leaves, earlier), leaves)
+        assert isclose(np.exp(logs).sum(), 1, rel_tol=1e-5)
