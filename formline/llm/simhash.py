@@ -121,6 +121,16 @@ def link_fingerprints(distinct: DataFrame, col: str) -> DataFrame:
     return keyed.mapInArrow(_forests, "a bigint, b bigint")
 
 
+def _grouped(prints: DataFrame) -> DataFrame:
+    """Add to rows of ``id`` and ``print`` their group's ``root`` and its ``component_id``."""
+    least = materialize(prints.groupBy("print").agg(F.min("id").alias("least")), "distinct-fingerprints")
+    roots = connected_components(link_fingerprints(least, "print"))
+    rooted = least.join(roots, F.col("print") == F.col("node"), "left").select(
+        "print", "least", F.coalesce("root", "print").alias("root"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return prints.join(rooted.join(named, "root").select("print", "root", "component_id"), "print")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 3) -> DataFrame:
     """Each row's ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -133,23 +143,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = materialize(
         with_fingerprint(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")),
                          "text", width, "print").select("id", "print"), "fingerprints")
-    least = materialize(prints.groupBy("print").agg(F.min("id").alias("least")), "distinct-fingerprints")
-    roots = connected_components(link_fingerprints(least, "print"))
-    rooted = least.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "least", F.coalesce("root", "print").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(named, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return _grouped(prints).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: that with the smallest id.
 
-    Of repeated rows with that id one stays.  Texts without words form one group.
+    Rows are told apart by keys of their own, so every group keeps exactly one, also where
+    ids are missing or shared.  Texts without words form one group.
     """
-    groups = near_duplicates(docs, id_col, text_col, width)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_col).alias("_kept_id")).distinct()
-    first = docs.join(kept, F.col(f"`{id_col}`").eqNullSafe(F.col("_kept_id")), "left_semi")
-    return first.dropDuplicates([id_col])
+    # Written once with the rows, so that keys stay the same however often they are read.
+    keyed = materialize(with_fingerprint(docs, text_col, width, "_print").withColumn(
+        "_key", F.monotonically_increasing_id()), "keyed-fingerprints")
+    prints = keyed.select(F.col(f"`{id_col}`").alias("id"), F.col("_print").alias("print"), F.col("_key").alias("key"))
+    # A struct's null is its smallest value, so whether the id is missing comes first.
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")
+    kept = _grouped(prints).groupBy("root").agg(first).select(F.col("first.key").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

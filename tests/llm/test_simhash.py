@@ -49,6 +49,14 @@ def test_odd_rows(odd_docs, no_docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [1, 4, 5, 6, 7, 9]
 
 
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    # Made up for the test: missing and shared ids, and two rows with the same text.
+    rows = [(None, "rivers run to the sea"), (None, "a market in winter"), (None, "silver trains at night"),
+            (1, "letters from the garden"), (1, "stones under the bridge"), (2, "a market in winter"), (3, None)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(r for r in rows if r != (None, "a market in winter"))
+
+
 def test_chained_filter_finds_every_close_pair():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
