@@ -14,6 +14,7 @@ from formline.llm import (
     sharding,
     simhash,
     suffix_dedup,
+    token_alignment,
     toxicity,
     warc,
 )
@@ -98,3 +99,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every turn of every conversation with its repaired role and rendered text."""
     return chat_repair.repair_chats(_table(spark, tables_dir, "conversations"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their pairs are."""
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"))[0]
