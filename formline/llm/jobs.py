@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formline.llm import (
     chat_repair,
     decontaminate,
+    language_mixture,
     language_model,
     quality,
     sentencepiece_codec,
@@ -104,3 +105,13 @@ def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how usual their pairs are."""
     return token_alignment.align_tokens(_table(spark, tables_dir, "documents"))[0]
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document and all that it mixes, learnt from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_mixture.train(docs, ~held_out)
+    found = language_mixture.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        "language.score", "language.languages")
