@@ -53,8 +53,10 @@ _ARROW_ANCHOR = pa.struct([
 
 # Pages per output batch from a Python worker; pages are at most tens of kB.
 _PAGES_PER_BATCH = 128
-# Parse tasks per core (override with spark.formline.parseTasks).
-_TASKS_PER_CORE = 3
+# Bytes of source that one task reads (set spark.formline.parseTasks to fix the number of tasks).
+TASK_BYTES = 8 << 20
+# Small inputs are cut finer, into this many tasks a core, but not below this size.
+_TASKS_PER_CORE, _LEAST_TASK_BYTES = 3, 1 << 16
 
 
 def _reader(keep: list[str], want_tables: bool, want_anchors: bool, out_schema: pa.Schema):
@@ -79,17 +81,24 @@ def _reader(keep: list[str], want_tables: bool, want_anchors: bool, out_schema:
     return run
 
 
-def read_pages(pages: DataFrame, keep: list[str] | None = None, *,
-               tables: bool = True, anchors: bool = True) -> DataFrame:
+def parse_tasks(size: int, cores: int) -> int:
+    """Tasks for ``size`` bytes of pages: a task's share stays level however many pages there are."""
+    few = min(cores * _TASKS_PER_CORE, -(-size // _LEAST_TASK_BYTES))
+    return max(1, few, -(-size // TASK_BYTES))
+
+
+def read_pages(pages: DataFrame, keep: list[str] | None = None, *, tables: bool = True,
+               anchors: bool = True, size: int | None = None) -> DataFrame:
     """One row per page: the ``keep`` columns plus ``tables`` and ``anchors``.
 
-    ``pages`` needs an ``html`` column; filter it to the pages you need
-    first, so only those cross into Python.
+    ``pages`` needs an ``html`` column; filter it to the pages you need first, so only
+    those cross into Python.  ``size`` is their total in bytes, if it is known.
     """
     keep = keep or ["url"]
     spark = pages.sparkSession
-    tasks = int(spark.conf.get("spark.formline.parseTasks", "0")) or \
-        spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    cores = spark.sparkContext.defaultParallelism
+    tasks = int(spark.conf.get("spark.formline.parseTasks", "0")) or (
+        cores * _TASKS_PER_CORE if size is None else parse_tasks(size, cores))
     # Reading pages is CPU-bound Python: spread the pages evenly over many
     # tasks (an explicit count, which adaptive execution leaves as is).
     source = pages.select(*keep, "html").repartition(tasks)

@@ -13,7 +13,9 @@ from the single partition column of that table.
 
 from __future__ import annotations
 
+import datetime
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +70,51 @@ def split_point(total: int, fraction: float) -> int:
     return int(math.floor(float(total) * float(fraction)))
 
 
+@dataclass(frozen=True)
+class OrderCut:
+    """The row of a date order at which the rows before it number ``before`` of ``total``.
+
+    ``date`` and ``row_id`` are that row's; if no row of its date lies before the cut,
+    ``row_id`` is null and the date alone decides.
+    """
+
+    total: int
+    before: int
+    date: datetime.date | None = None
+    row_id: object = None
+
+    def is_before(self, date_col: str, id_col: str) -> Column:
+        """Whether a row lies before the cut."""
+        if self.before >= self.total:
+            return F.lit(True)
+        date = F.col(date_col)
+        earlier = date.isNotNull() if self.date is None else F.coalesce(date < F.lit(self.date), F.lit(False))
+        if self.row_id is None:
+            return earlier
+        return earlier | (date.eqNullSafe(F.lit(self.date).cast("date")) & (F.col(id_col) < F.lit(self.row_id)))
+
+
+def cut_by_date(rows: DataFrame, fraction: float, date_col: str, id_col: str) -> OrderCut:
+    """Find the row that follows the first ``floor(total * fraction)`` in date order, undated last.
+
+    Only dates and ids are read.  The driver gets one count a day; if the cut falls inside a
+    day, that day's ids are put in order, and no other row is ever sorted.  Ids are unique.
+    """
+    days = rows.groupBy(date_col).count().collect()
+    days.sort(key=lambda day: (day[0] is None, day[0] or datetime.date.min))
+    total = sum(day[1] for day in days)
+    before, inside = split_point(total, fraction), split_point(total, fraction)
+    for date, count in days:
+        if inside < count:
+            if inside == 0:
+                return OrderCut(total, before, date)
+            same_day = rows.where(F.col(date_col).eqNullSafe(F.lit(date).cast("date"))).select(id_col)
+            placed, _ = with_positions(same_day, [F.col(id_col)])
+            return OrderCut(total, before, date, placed.where(F.col("pos") == inside).first()[0])
+        inside -= count
+    return OrderCut(total, before)
+
+
 def date_then_id(date_col: str, id_col: str) -> list[Column]:
     """Ascending date with undated rows last, ties broken by a unique id."""
     return [F.col(date_col).asc_nulls_last(), F.col(id_col).asc()]

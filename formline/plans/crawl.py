@@ -7,8 +7,9 @@ season page is a *visit*; a visit's match rows are the fixtures of the
 club page joined on the date to the rows of the club's shooting log, kept
 when their competition is the start's competition.
 
-Every usable page is read once (:class:`Crawl` checkpoints the extracted
-pages), and all later steps are joins and array expressions over that.
+One pass over the captures picks out the tags that can lead on, and this link index alone
+tells which pages the crawl reaches.  Only these are read: first the season pages, then the
+club pages they link and the shooting logs of those.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formline.functions.names import name_from_url
-from formline.operators.captures import is_success, latest_status, usable_captures
+from formline.operators.captures import latest_status
 from formline.operators.extract import first_table_with_text, read_pages
 from formline.operators.ordering import materialize
+from formline.operators.page_store import PageStore
 from formline.plans import pages as P
 from formline.session import work_path
 from formline.sources.tables import crawl_starts, web_captures
@@ -36,43 +38,57 @@ class Crawl:
     """The crawl of one set of captures from one set of start pages."""
 
     def __init__(self, captures: DataFrame | None, starts: DataFrame,
-                 parsed: DataFrame | None = None):
+                 parsed: DataFrame | None = None, store_root: str | None = None):
         """``parsed`` (url, tables, anchors), when given, holds the already read
-        usable pages and replaces reading ``captures``.  Without ``captures`` it
-        also says which URLs are usable."""
+        usable pages and replaces reading ``captures``.  ``store_root`` names the
+        folder of the store of read pages."""
         if captures is None and parsed is None:
             raise ValueError("give captures or parsed pages")
         self.captures = captures
         self.starts = starts
         self.spark = starts.sparkSession
         self._parsed = parsed
+        self._store = None if parsed is not None else PageStore(captures, store_root, beside=P.leading_tags())
 
     # -- pages ------------------------------------------------------------------
     @cached_property
     def usable_urls(self) -> DataFrame:
-        if self.captures is None:
+        if self._store is None:
             return self._parsed.select("url").distinct().checkpoint(eager=True)
-        return (self.captures.where(is_success()).select("url").distinct()
-                .checkpoint(eager=True))
+        return self._store.usable.select("url")
 
     @cached_property
-    def parsed(self) -> DataFrame:
-        """Every usable page, read once (a chain may pass through any page)."""
-        if self._parsed is not None:
+    def links(self) -> DataFrame:
+        """The link index: each usable page's anchors that can lead on, in document order."""
+        if self._store is None:
+            return self._parsed.select("url", "anchors")
+        tags = self._store.usable.where("beside <> ''").select("url", F.col("beside").alias("html"))
+        return materialize(read_pages(tags, ["url"], tables=False).select("url", "anchors"), "page_links")
+
+    def _read(self, urls: DataFrame) -> DataFrame:
+        if self._store is None:
             return self._parsed.select("url", "tables", "anchors")
-        return materialize(read_pages(usable_captures(self.captures), ["url"]), "read_pages")
+        return self._store.read(urls)
 
     @cached_property
-    def club_pages(self) -> DataFrame:
-        return self.parsed.where(P.is_club_page())
+    def season_pages(self) -> DataFrame:
+        """The season pages that a chain reaches."""
+        return self._read(self.chain.select("url")).where(P.is_season_page())
 
     @cached_property
-    def season_pages(self) -> DataFrame:
-        return self.parsed.where(P.is_season_page())
+    def _visited(self) -> DataFrame:
+        """The club pages that the crawl visits, and the shooting logs they link."""
+        clubs = self.visits.select(F.col("club_url").alias("url"))
+        return self._read(clubs.unionByName(
+            self.shooting_links.join(clubs, "url", "left_semi").select(F.col("target").alias("url"))))
+
+    @cached_property
+    def club_pages(self) -> DataFrame:
+        return self._visited.where(P.is_club_page())
 
     @cached_property
     def shooting_pages(self) -> DataFrame:
-        return self.parsed.where(P.is_shooting_page())
+        return self._visited.where(P.is_shooting_page())
 
     # -- chain --------------------------------------------------------------------
     @cached_property
@@ -80,7 +96,7 @@ class Crawl:
         """Reached hops, and hops whose page has no usable capture."""
         starts = self.starts.select("start_id", "url", "labels", "competition")
         longest = starts.agg(F.max(F.size("labels"))).first()[0] or 0
-        edges = P.prev_link_rows(self.parsed).checkpoint(eager=True)
+        edges = P.prev_link_rows(self.links).checkpoint(eager=True)
         frontier = starts.withColumn("hop", F.lit(0))
         reached, lost = [], []
         for hop in range(max(longest, 1)):
@@ -115,7 +131,8 @@ class Crawl:
 
     @cached_property
     def shooting_links(self) -> DataFrame:
-        return P.shooting_link_rows(self.club_pages)
+        """Each club page's first link to its shooting log."""
+        return P.shooting_link_rows(self.links.where(P.is_club_page()))
 
     @cached_property
     def match_rows(self) -> DataFrame:
@@ -195,13 +212,7 @@ def crawl_of(spark: SparkSession, tables_dir: str) -> Crawl:
 
 def season_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each start's season pages, one hop per label, with their season label."""
-    captures = web_captures(spark, tables_dir)
-    # Only a page whose source has the link's class can lead on (a class may be written in
-    # character references), so the others are not read.
-    html = F.col("html")
-    leading = usable_captures(captures).where(html.contains(P.PREV_CLASS) | html.contains("&#"))
-    crawl = Crawl(captures, crawl_starts(spark, tables_dir), parsed=read_pages(leading, ["url"], tables=False))
-    return crawl.chain.select("start_id", "hop", "season", "url")
+    return crawl_of(spark, tables_dir).chain.select("start_id", "hop", "season", "url")
 
 
 def match_log_of(spark: SparkSession, tables_dir: str) -> DataFrame:

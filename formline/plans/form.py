@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formline.functions.codes import venue_code, win_label
 from formline.operators.encoding import attach_code, canonical_opponents, code_dictionary
-from formline.operators.ordering import date_then_id, split_point, with_positions
+from formline.operators.ordering import OrderCut, cut_by_date, date_then_id, with_positions
 from formline.operators.rolling import (DEFAULT_BLOCK_ROWS, FORM_METRICS, missing_as_null,
                                         backfilled_values, rolling_means)
 from formline.session import work_path
@@ -116,31 +116,28 @@ def time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered.select("log_id", "match_date", "pos")
 
 
-def split_sides(df: DataFrame, fraction: float = TRAIN_FRACTION,
-                id_col: str = "log_id") -> tuple[DataFrame, int, int]:
-    """Rows tagged 'train' (the first floor(N * fraction) in date order) or 'test'."""
-    ordered, total = time_ordered(df, id_col)
-    k = split_point(total, fraction)
-    side = F.when(F.col("pos") < k, F.lit("train")).otherwise(F.lit("test"))
-    return ordered.withColumn("side", side), total, k
+def split_sides(df: DataFrame, fraction: float = TRAIN_FRACTION, id_col: str = "log_id",
+                keys: DataFrame | None = None) -> tuple[DataFrame, OrderCut]:
+    """Rows tagged 'train' (the first floor(N * fraction) in date order) or 'test', and the cut.
+
+    ``keys`` may give the same rows' dates and ids from a cheaper source.
+    """
+    cut = cut_by_date(df if keys is None else keys, fraction, "match_date", id_col)
+    side = F.when(cut.is_before("match_date", id_col), F.lit("train")).otherwise(F.lit("test"))
+    return df.withColumn("side", side), cut
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log row's side of the 90/10 split by position in date order."""
     log = fixture_log(spark, tables_dir).select("log_id", "match_date")
-    sides, _, _ = split_sides(log)
-    return sides.select("log_id", "side")
+    return split_sides(log)[0].select("log_id", "side")
 
 
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts on both sides of the split and the first test date."""
-    log = fixture_log(spark, tables_dir).select("log_id", "match_date")
-    ordered, total, k = split_sides(log)
-    return ordered.agg(
-        F.lit(total).cast("long").alias("rows"),
-        F.lit(k).cast("long").alias("train_rows"),
-        F.lit(total - k).cast("long").alias("test_rows"),
-        F.max(F.when(F.col("pos") == k, F.col("match_date"))).alias("first_test_date"))
+    _, cut = split_sides(fixture_log(spark, tables_dir).select("log_id", "match_date"))
+    return spark.createDataFrame([(cut.total, cut.before, cut.total - cut.before, cut.date)],
+                                 "rows bigint, train_rows bigint, test_rows bigint, first_test_date date")
 
 
 def approx_split_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +209,7 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _rule_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     features, _ = feature_table_of(spark, tables_dir)
-    sides, _, _ = split_sides(features)
+    sides, _ = split_sides(features, keys=fixture_log(spark, tables_dir))
     predicted = F.when(F.col("gf_rolling").isNotNull() & F.col("ga_rolling").isNotNull()
                        & (F.col("gf_rolling") > F.col("ga_rolling")), 1).otherwise(0)
     return (sides.where((F.col("side") == "test") & F.col("result").isNotNull())

@@ -9,7 +9,7 @@ from formline.functions.codes import parse_date, parse_double, parse_long, parse
 from formline.functions.names import absolute_url, name_from_url
 from formline.operators import extract as X
 from formline.operators.captures import failed_urls, usable_captures, usable_ids
-from formline.operators.ordering import materialize
+from formline.operators.page_store import PageStore
 from formline.sources.tables import web_captures
 
 # URL shapes of the three kinds of page the crawl reads.
@@ -123,26 +123,43 @@ def prev_link_rows(parsed_pages: DataFrame) -> DataFrame:
             .where(F.col("prev_url").isNotNull()))
 
 
+# All tags of a page's source; comments, scripts and styles match as a whole.
+_TAGS = (r"""(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1|\z)"""
+         r"""|<[a-z/](?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+# Sources with any of these are left whole: markup that only the page reader can judge.
+_UNUSUAL = r"(?i)--!>|<!-->|<!--->|<!\[|<(textarea|title|iframe|noembed|noframes|xmp|plaintext)\b[^>]*>[^<]*<(?!/\1)"
+
+
+def leading_tags(html: str = "html") -> Column:
+    """The anchors of a page that can lead to a previous season or a shooting log, as source.
+
+    A mark may be written in character references, so tags with any of these count too.
+    """
+    tags = F.regexp_extract_all(html, F.lit(_TAGS), F.lit(0))
+    marked = F.filter(tags, lambda tag: tag.rlike(r"^<[aA][\s/>]") & (
+        tag.contains(PREV_CLASS) | tag.contains(SHOOTING_MARK) | tag.contains("&")))
+    return F.when(F.col(html).rlike(_UNUSUAL), F.col(html)).otherwise(F.array_join(marked, ""))
+
+
 # --- jobs over pages alone ------------------------------------------------------
 
-def _parsed(spark, tables_dir, where: Column, tables=True, anchors=True) -> DataFrame:
-    pages = usable(spark, tables_dir).where(where)
-    return X.read_pages(pages, ["url"], tables=tables, anchors=anchors)
+def _parsed(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return PageStore(web_captures(spark, tables_dir)).read(where=where)
 
 
 def fixtures_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every club page's Scores & Fixtures table."""
-    return fixtures_rows(_parsed(spark, tables_dir, is_club_page(), anchors=False))
+    return fixtures_rows(_parsed(spark, tables_dir, is_club_page()))
 
 
 def shooting_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every shooting log's Shooting table."""
-    return shooting_rows(_parsed(spark, tables_dir, is_shooting_page(), anchors=False))
+    return shooting_rows(_parsed(spark, tables_dir, is_shooting_page()))
 
 
 def season_tables_at_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tables 1, 2, 8 and 9 of every season page as labelled rows of cell text."""
-    return season_table_rows(_parsed(spark, tables_dir, is_season_page(), anchors=False))
+    return season_table_rows(_parsed(spark, tables_dir, is_season_page()))
 
 
 def club_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,12 +169,12 @@ def club_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shooting_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each club page's first link to its shooting match log."""
-    return shooting_link_rows(_parsed(spark, tables_dir, is_club_page(), tables=False))
+    return shooting_link_rows(_parsed(spark, tables_dir, is_club_page()))
 
 
 def links_containing_squads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every anchor of every usable page whose href contains '/squads/'."""
-    parsed = _parsed(spark, tables_dir, F.lit(True), tables=False)
+    parsed = _parsed(spark, tables_dir)
     links = X.anchors_where("anchors", X.href_contains(CLUB_LINK_MARK))
     out = parsed.select("url", F.posexplode(links).alias("pos", "_fl_a"))
     return out.select("url", F.col("pos").cast("int").alias("pos"), F.col("_fl_a.href").alias("href"))
@@ -204,7 +221,7 @@ def match_stats(fixtures: DataFrame, links: DataFrame, shots: DataFrame) -> Data
 
 def match_stats_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every club page's fixture rows joined to its shooting rows on the date."""
-    parsed = materialize(_parsed(spark, tables_dir, is_club_page() | is_shooting_page()), "read_pages")
+    parsed = _parsed(spark, tables_dir, is_club_page() | is_shooting_page())
     clubs = parsed.where(is_club_page())
     joined = match_stats(fixtures_rows(clubs), shooting_link_rows(clubs),
                          shooting_rows(parsed.where(is_shooting_page())))

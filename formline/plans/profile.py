@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from formline.functions.codes import parse_double, parse_long
 from formline.functions.names import strip_marker
-from formline.operators.extract import cell, read_pages
+from formline.operators.extract import cell
 from formline.operators.ordering import materialize
-from formline.plans.pages import is_season_page, season_table_rows, usable
+from formline.operators.page_store import PageStore
+from formline.plans.pages import is_season_page, season_table_rows
 from formline.session import work_path
-from formline.sources.tables import crawl_starts
+from formline.sources.tables import crawl_starts, web_captures
 
 # Table positions on a season page.
 STANDINGS, STANDARD, SHOOTING, AGAINST = 1, 2, 8, 9
@@ -78,8 +79,7 @@ def dropped_squads(rows: DataFrame) -> DataFrame:
 
 
 def _season_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = usable(spark, tables_dir).where(is_season_page())
-    return season_table_rows(read_pages(pages, ["url"], anchors=False))
+    return season_table_rows(PageStore(web_captures(spark, tables_dir)).read(where=is_season_page()))
 
 
 def standard_stats_renamed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,3 +83,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders directly under ``root`` that a completed write left, in order of names."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in files.listStatus(folder) if status.isDirectory()]
+    return sorted(path.toString() for path in found if files.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))

@@ -20,8 +20,8 @@ def test_scores_golden(spark):
 def test_split_sizes(spark):
     for n, k in [(1, 0), (10, 9), (19, 17), (20, 18)]:
         df = spark.createDataFrame([(i, None) for i in range(n)], "log_id long, match_date date")
-        sides, total, cut = split_sides(df)
-        assert (total, cut) == (n, k)
+        sides, cut = split_sides(df)
+        assert (cut.total, cut.before) == (n, k)
         assert sides.where(F.col("side") == "train").count() == k
 
 
