@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -222,8 +223,8 @@ def _pieces(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """Sums over the subtrees of one trie; each prefix counts in the trie of its first conversation."""
-    nodes = rows.filter(pa.compute.is_valid(rows["key"])).sort_by("at")
-    extra = rows.filter(pa.compute.is_null(rows["key"]))
+    nodes = rows.filter(pc.is_valid(rows["key"])).sort_by("at")
+    extra = rows.filter(pc.is_null(rows["key"]))
     first, conv = nodes["first"].fill_null(0).to_numpy(), nodes["conv_id"].to_numpy()
     real = nodes["n"].to_numpy() > 0
     owned = real & (first == conv)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -114,5 +115,5 @@ def test_bitmaps_keep_every_count():
     found, at = np.unique(lists["pair"].to_numpy()[row] << 16 | slot, return_inverse=True)
     assert np.array_equal(found, entries)
     assert np.array_equal(np.bincount(at, links).astype(int), counts)
-    assert pa.compute.sum(lists["n_docs"]).as_py() == len(entries)
-    assert pa.compute.sum(lists["n_links"]).as_py() == counts.sum()
+    assert pc.sum(lists["n_docs"]).as_py() == len(entries)
+    assert pc.sum(lists["n_links"]).as_py() == counts.sum()
