@@ -158,3 +158,56 @@ FROM fixture_log
 GROUP BY row_index, match_date, comp, venue, result, gf, ga, opponent, xg, xga, poss, sh, sot,
          sot_pct, g_per_sh, g_per_sot, season, club
 HAVING count(*) >= 2"""
+
+
+def derive_aliases(log: DataFrame) -> DataFrame:
+    """For each opponent name that no club has, the club whose own rows mirror its matches best.
+
+    A match's two clubs log the same day and competition, opposite venues and swapped
+    scores.  ``matches`` counts where a name was seen, ``support`` how many of these its
+    best ``club`` mirrors; level clubs leave ``club`` null.
+    """
+    clubs = log.select(F.col("club").alias("opponent")).distinct()
+    names = log.where("opponent IS NOT NULL").select("opponent").distinct().join(clubs, "opponent", "left_anti")
+    rows = log.where("venue IN ('Home', 'Away') AND match_date IS NOT NULL AND gf IS NOT NULL AND ga IS NOT NULL")
+    own = rows.select("opponent", "comp", "match_date", "club", "venue", "gf", "ga").distinct().join(
+        names, "opponent", "left_semi")
+    mirrored = rows.select(
+        "comp", "match_date", F.when(F.col("venue") == "Home", "Away").otherwise("Home").alias("venue"),
+        F.col("ga").alias("gf"), F.col("gf").alias("ga"), F.col("club").alias("candidate")).distinct()
+    seen = own.select("opponent", "comp", "match_date", "club").distinct().groupBy("opponent").agg(
+        F.count("*").alias("matches"))
+    support = own.join(mirrored, ["comp", "match_date", "venue", "gf", "ga"]).where("candidate <> club").select(
+        "opponent", "comp", "match_date", "club", "candidate").distinct().groupBy("opponent", "candidate").agg(
+        F.count("*").alias("support"))
+    most = support.groupBy("opponent").agg(F.max("support").alias("support"))
+    best = support.join(most, ["opponent", "support"]).groupBy("opponent", "support").agg(
+        F.when(F.count("*") == 1, F.min("candidate")).alias("club"))
+    return names.join(seen, "opponent", "left").join(best, "opponent", "left").select(
+        "opponent", "club", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("matches", "support")])
+
+
+def derived_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which club each unknown opponent name stands for, worked out from the matches."""
+    return derive_aliases(fixture_log(spark, tables_dir))
+
+
+# The club whose rows mirror most of an unknown name's matches.
+DERIVED_ALIASES_SQL = """WITH names AS (
+  SELECT DISTINCT opponent FROM fixture_log
+  WHERE opponent IS NOT NULL AND opponent NOT IN (SELECT club FROM fixture_log WHERE club IS NOT NULL)),
+usable AS (
+  SELECT * FROM fixture_log
+  WHERE venue IN ('Home', 'Away') AND match_date IS NOT NULL AND gf IS NOT NULL AND ga IS NOT NULL),
+seen AS (SELECT opponent, count(DISTINCT (comp, match_date, club)) AS matches FROM usable GROUP BY opponent),
+support AS (
+  SELECT u.opponent, m.club, count(DISTINCT (u.comp, u.match_date, u.club)) AS support
+  FROM usable u JOIN usable m ON m.comp = u.comp AND m.match_date = u.match_date AND m.venue <> u.venue
+                             AND m.gf = u.ga AND m.ga = u.gf AND m.club <> u.club
+  GROUP BY u.opponent, m.club),
+best AS (
+  SELECT opponent, support, CASE WHEN count(*) = 1 THEN min(club) END AS club
+  FROM support s WHERE support = (SELECT max(support) FROM support x WHERE x.opponent = s.opponent)
+  GROUP BY opponent, support)
+SELECT n.opponent, b.club, coalesce(s.matches, 0) AS matches, coalesce(b.support, 0) AS support
+FROM names n LEFT JOIN seen s ON s.opponent = n.opponent LEFT JOIN best b ON b.opponent = n.opponent"""

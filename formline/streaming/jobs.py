@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from formline.operators.captures import is_success
@@ -14,9 +13,9 @@ from formline.plans.profile import PROFILE_COLUMNS, profiles
 from formline.operators.extract import read_pages
 from formline.plans.pages import season_table_rows
 from formline.sources.tables import FIXTURE_LOG
-from formline.streaming.store import (BUCKET, DEFAULT_BUCKETS, LIVE, append_batch, bucket_of,
-                                      merge_latest, read_store, read_table, replace_buckets,
-                                      touched_buckets)
+from formline.streaming.store import (BUCKET, DEFAULT_BUCKETS, append_batch, bucket_of, merge_latest,
+                                      read_buckets, read_store, read_table, replace_buckets,
+                                      replace_table, touched_buckets)
 
 LOG_FIELDS = [f.name for f in FIXTURE_LOG.fields]
 
@@ -99,10 +98,10 @@ class CapturesToLogStream:
             return
         spark = batch.sparkSession
         pages = read_table(spark, self.pages)
-        Crawl(None, self.starts, parsed=pages).log().write.mode("overwrite").parquet(self.table)
+        replace_table(Crawl(None, self.starts, parsed=pages).log(), self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.table).select(*LOG_COLUMNS)
+        return read_table(spark, self.table).select(*LOG_COLUMNS)
 
 
 class FeatureTableStream:
@@ -124,11 +123,11 @@ class FeatureTableStream:
         spark = batch.sparkSession
         log = spark.read.parquet(self.store).select(*LOG_FIELDS)
         features, dictionary = build_features(log, self.aliases)
-        features.select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{self.table}/features")
-        dictionary.write.mode("overwrite").parquet(f"{self.table}/code_dictionary")
+        replace_table(features.select(*FEATURE_COLUMNS), f"{self.table}/features")
+        replace_table(dictionary, f"{self.table}/code_dictionary")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.table}/features").select(*FEATURE_COLUMNS)
+        return read_table(spark, f"{self.table}/features").select(*FEATURE_COLUMNS)
 
 
 class SeasonProfileStream:
@@ -151,7 +150,7 @@ class SeasonProfileStream:
         if not touched:
             return
         spark = batch.sparkSession
-        pages = spark.read.parquet(self.pages).where(F.col(BUCKET).isin(touched) & F.col(LIVE))
+        pages = read_buckets(spark, self.pages, touched)
         rows = profiles(season_table_rows(pages)).withColumn(
             BUCKET, bucket_of("url", buckets=self.buckets))
         replace_buckets(rows, self.table, touched)

@@ -1,16 +1,25 @@
-"""Bucketed append-only stores and bucket-replacing tables."""
+"""Bucketed append-only stores and tables whose buckets are replaced as a whole.
+
+A replaced table keeps every write in a folder of its own.  Which folder holds a bucket's
+current rows is written to a small state file, and a table's newest state file is its
+state.  So a write that stops halfway changes nothing, and readers never see half of it.
+Superseded folders stay until the table is dropped.
+"""
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formline.operators.ordering import materialize
-from formline.session import path_exists
 
 BUCKET = "bucket"
 BATCH = "batch"
-LIVE = "live"
+VERSION = "version"
 # Hash buckets of a maintained table; each bucket is rewritten as a unit.
 DEFAULT_BUCKETS = 64
 
@@ -39,24 +48,83 @@ def read_store(spark: SparkSession, store: str, buckets: list[int]) -> DataFrame
     return spark.read.parquet(store).where(F.col(BUCKET).isin(buckets)).drop(BATCH)
 
 
+def _files(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _states(spark: SparkSession, table: str) -> list[str]:
+    """The table's state files, oldest first; files still being written have other names."""
+    files, folder = _files(spark, f"{table}/state")
+    if not files.exists(folder):
+        return []
+    return sorted(status.getPath().getName() for status in files.listStatus(folder)
+                  if status.getPath().getName().isdigit())
+
+
+def table_state(spark: SparkSession, table: str) -> tuple[StructType, dict[int, str]] | None:
+    """The table's columns and the version that holds each bucket's rows; None if it was never written."""
+    names = _states(spark, table)
+    if not names:
+        return None
+    jvm = spark.sparkContext._jvm
+    files, folder = _files(spark, f"{table}/state")
+    stream = files.open(jvm.org.apache.hadoop.fs.Path(folder, names[-1]))
+    try:
+        state = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    return StructType.fromJson(state["schema"]), {int(k): v for k, v in state["buckets"].items()}
+
+
+def switch_state(spark: SparkSession, table: str, schema: StructType, buckets: dict[int, str]) -> None:
+    """Give the table a new state in one step: a finished file gets the next number."""
+    names = _states(spark, table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files, folder = _files(spark, f"{table}/state")
+    draft, final = path(folder, f"draft-{uuid.uuid4().hex}"), path(folder, f"{int(names[-1]) + 1 if names else 0:012d}")
+    stream = files.create(draft)
+    stream.write(json.dumps({"schema": schema.jsonValue(), "buckets": buckets}).encode())
+    stream.close()
+    if not files.rename(draft, final):
+        raise RuntimeError(f"another writer has changed {table}")
+
+
 def replace_buckets(rows: DataFrame, table: str, buckets: list[int]) -> None:
-    """Rewrite the given bucket partitions of ``table`` with ``rows``.
+    """Replace the rows of the given buckets by ``rows``, all at once.
 
-    One placeholder row per bucket (``live`` false) is written too, so a
-    bucket whose new content is empty still replaces its old rows.
+    A bucket that ``rows`` lacks is empty from then on.
     """
-    spark = rows.sparkSession
-    marks = spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
-    filler = marks.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                            for f in rows.schema.fields if f.name != BUCKET],
-                          F.col(BUCKET), F.lit(False).alias(LIVE))
-    out = rows.withColumn(LIVE, F.lit(True)).unionByName(filler)
-    _dynamic(out, BUCKET).parquet(table)
+    spark, version = rows.sparkSession, uuid.uuid4().hex
+    written = f"{table}/data/{VERSION}={version}"
+    rows.write.partitionBy(BUCKET).parquet(written)
+    files, folder = _files(spark, written)
+    filled = [name.split("=")[1] for name in (status.getPath().getName() for status in files.listStatus(folder))
+              if name.startswith(f"{BUCKET}=")]
+    _, before = table_state(spark, table) or (None, {})
+    kept = {bucket: old for bucket, old in before.items() if bucket not in buckets}
+    switch_state(spark, table, rows.schema, kept | {int(bucket): version for bucket in filled})
+
+
+def replace_table(rows: DataFrame, table: str) -> None:
+    """Replace all rows of a table that has no buckets, all at once."""
+    replace_buckets(rows.withColumn(BUCKET, F.lit(0)), table, [0])
+
+
+def read_buckets(spark: SparkSession, table: str, buckets: list[int] | None = None) -> DataFrame:
+    """Current rows of the given buckets, or of all, with the column ``bucket``."""
+    schema, state = table_state(spark, table)
+    base = f"{table}/data"
+    paths = [f"{base}/{VERSION}={version}/{BUCKET}={bucket}" for bucket, version in sorted(state.items())
+             if buckets is None or bucket in buckets]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current rows of a bucket-replaced table."""
-    return spark.read.parquet(table).where(F.col(LIVE)).drop(LIVE, BUCKET)
+    """Current rows of a table."""
+    return read_buckets(spark, table).drop(BUCKET)
 
 
 def latest_per_key(rows: DataFrame, key: str = "url") -> DataFrame:
@@ -74,22 +142,18 @@ def merge_latest(rows: DataFrame, table: str, key: str = "url") -> list[int]:
     """Fold a micro-batch into a table holding the latest row per key.
 
     Only the buckets the batch touches are recomputed, from their current
-    rows and the batch; the result is materialized first (so the table is not
-    read while it is rewritten) and then replaces those buckets.  Taking the
+    rows and the batch, and then replaced together.  Taking the
     latest is idempotent, so a replayed batch changes nothing.  An empty first
     batch makes an empty table.  Returns the touched buckets.
     """
     spark = rows.sparkSession
     rows = materialize(rows, "batch")  # the batch is used three times below
-    exists = path_exists(spark, table)
+    exists = table_state(spark, table) is not None
     touched = touched_buckets(rows) or ([] if exists else [0])
     if not touched:
         return touched
     candidates = rows
     if exists:
-        current = (spark.read.parquet(table).where(F.col(BUCKET).isin(touched) & F.col(LIVE))
-                   .drop(LIVE).select(*rows.columns))
-        candidates = current.unionByName(rows)
-    latest = materialize(latest_per_key(candidates, key), "latest_buckets")
-    replace_buckets(latest, table, touched)
+        candidates = read_buckets(spark, table, touched).unionByName(rows)
+    replace_buckets(latest_per_key(candidates, key), table, touched)
     return touched

@@ -1,10 +1,14 @@
 """Streaming jobs over small made-up arrivals equal the batch jobs over all rows."""
 
 import datetime as dt
+import json
+
+import pytest
 
 from formline.operators.captures import usable_captures
 from formline.plans.form import rolling_form_of
 from formline.sources.tables import FIXTURE_LOG, WEB_CAPTURES
+from formline.streaming import store
 from formline.streaming.jobs import LatestCapturesStream, RollingFormStream, run_stream
 
 D = dt.date(2024, 1, 1)
@@ -64,3 +68,42 @@ def test_latest_captures_stream(spark, tmp_path):
     want = sorted(map(tuple, usable_captures(everything).collect()))
     assert sorted(map(tuple, job.read(spark).collect())) == want
     assert {r.url: r.capture_id for r in job.read(spark).collect()} == {"u1": 8, "u2": 6}
+
+
+@pytest.mark.parametrize("stage", ["data", "state"])
+def test_interrupted_write_loses_no_earlier_capture(spark, tmp_path, monkeypatch, stage):
+    def batch(*rows):
+        return spark.createDataFrame([(k, url, T + dt.timedelta(hours=k), 200, html) for k, url, html in rows], WEB_CAPTURES)
+
+    table = str(tmp_path / "table")
+    job = LatestCapturesStream(table, buckets=2)
+    job.process(batch((1, "u1", "one"), (2, "u2", "two"), (3, "u3", "three")), 0)
+    before = sorted(map(tuple, job.read(spark).collect()))
+    late = batch((4, "u1", "newer"), (5, "u4", "four"))
+
+    def stop(*args):
+        raise OSError("stopped halfway")
+
+    dumps = json.dumps
+    # Stopped after the new rows were written, but before or within the switch to them.
+    if stage == "data":
+        monkeypatch.setattr(store, "switch_state", stop)
+    else:
+        monkeypatch.setattr(json, "dumps", lambda x, **how: stop() if "buckets" in x else dumps(x, **how))
+    with pytest.raises(OSError):
+        job.process(late, 1)
+    monkeypatch.undo()
+    assert sorted(map(tuple, LatestCapturesStream(table, buckets=2).read(spark).collect())) == before
+    job.process(late, 1)
+    job.process(late, 1)  # a batch that comes twice changes nothing
+    assert {r.url: r.html for r in job.read(spark).collect()} == {"u1": "newer", "u2": "two", "u3": "three", "u4": "four"}
+
+
+def test_replaced_buckets_may_become_empty(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "x int, bucket int")
+    store.replace_buckets(rows, table, [0, 1])
+    store.replace_buckets(rows.where("false"), table, [1])
+    assert [r.x for r in store.read_table(spark, table).collect()] == [1]
+    store.replace_buckets(rows.where("false"), table, [0])
+    assert store.read_table(spark, table).columns == ["x"] and store.read_table(spark, table).count() == 0
