@@ -243,17 +243,20 @@ def removed_runs(lows, highs, size: int) -> list[tuple[int, int]]:
 
 @F.arrow_udf(T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
                            T.StructField("kept_sha256", T.StringType()), T.StructField("kept", T.StringType())]))
-def _cut_out(texts: pa.Array, lows: pa.Array, highs: pa.Array, copies: pa.Array, keep: pa.Array) -> pa.Array:
+def _cut_out(texts: pa.Array, lows: pa.Array, highs: pa.Array, keep: pa.Array) -> pa.Array:
+    """What is left of each text without its runs; null for null texts."""
     rows = []
-    for text, low, high, copied, kept in zip(texts.cast(pa.large_binary()).to_pylist(), lows.to_pylist(),
-                                             highs.to_pylist(), copies.to_pylist(), keep.to_pylist()):
-        text = text or b""
-        runs = [(0, len(text))] if copied else removed_runs(low, high, len(text))
+    for text, low, high, kept in zip(texts, lows, highs, keep):  # one text at a time, since they are long
+        if not text.is_valid:
+            rows.append(None)
+            continue
+        text = text.as_py().encode()
+        runs = removed_runs(low.values.to_numpy(), high.values.to_numpy(), len(text))
         ends = [0, *(e for _, e in runs)]
         left = b"".join(text[a:b] for a, b in zip(ends, [*(s for s, _ in runs), len(text)]))
         rows.append({"n_removed": len(text) - len(left), "n_spans": len(runs),
                      "kept_sha256": hashlib.sha256(left).hexdigest(),
-                     "kept": left.decode(errors="ignore") if kept else None})
+                     "kept": left.decode(errors="ignore") if kept.as_py() else None})
     return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()),
                                      ("kept_sha256", pa.string()), ("kept", pa.string())]))
 
@@ -270,7 +273,15 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", keep_text: bool = Fa
     """
     spans = repeated_runs(docs, text_col)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    text = F.col(f"row.`{text_col}`")
     joined = docs.select(row, *_text_key(F.col(f"`{text_col}`"))).join(spans, ["text", "size"], "left")
-    cut = _cut_out.asNondeterministic()(F.col(f"row.`{text_col}`"), "lows", "highs",
-                                        F.col("copies").isNotNull(), F.lit(keep_text))
-    return joined.withColumn("cut", cut).select("row.*", F.col("cut").alias(into))
+    # Only texts that lose a part go to Python: copies go as a whole, and most texts stay.
+    copied, partly = F.col("copies").isNotNull(), F.col("copies").isNull() & F.col("lows").isNotNull()
+    cut = joined.withColumn("cut", _cut_out.asNondeterministic()(F.when(partly, text), "lows", "highs", F.lit(keep_text)))
+    left = F.when(copied, F.lit("")).otherwise(F.coalesce(text, F.lit("")))
+    none = F.lit(0).cast("long")
+    return cut.select("row.*", F.when(partly, F.col("cut")).otherwise(F.struct(
+        F.when(copied, F.col("size")).otherwise(none).alias("n_removed"),
+        F.when(copied, F.lit(1).cast("long")).otherwise(none).alias("n_spans"),
+        F.sha2(left.cast("binary"), 256).alias("kept_sha256"),
+        (left if keep_text else F.lit(None).cast("string")).alias("kept"))).alias(into))
