@@ -71,5 +71,7 @@ class PageStore:
             read_pages(pages.withColumn("digest", F.xxhash64("html")), _KEY, size=size or 0).withColumn(
                 "row", F.monotonically_increasing_id()).write.parquet(f"{self.root}/part={uuid.uuid4().hex}")
             stored = self._stored()
-        places = wanted.drop("size").join(self._places(stored.select(*_KEY, "part", "row")), _KEY)
+        # Written once, so that every later use of the pages is a single join.
+        places = materialize(wanted.drop("size").join(
+            self._places(stored.select(*_KEY, "part", "row")), _KEY), "page-places")
         return stored.drop(*_KEY).join(places, ["part", "row"]).select("url", "capture_id", "tables", "anchors")

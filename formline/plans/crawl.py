@@ -63,7 +63,8 @@ class Crawl:
         if self._store is None:
             return self._parsed.select("url", "anchors")
         tags = self._store.usable.where("beside <> ''").select("url", F.col("beside").alias("html"))
-        return materialize(read_pages(tags, ["url"], tables=False).select("url", "anchors"), "page_links")
+        size = tags.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+        return materialize(read_pages(tags, ["url"], tables=False, size=size).select("url", "anchors"), "page_links")
 
     def _read(self, urls: DataFrame) -> DataFrame:
         if self._store is None:
@@ -126,8 +127,9 @@ class Crawl:
         links = P.club_link_rows(self.season_pages).select(
             F.col("url").alias("_fl_page"), F.col("pos").alias("link_pos"),
             F.col("target").alias("club_url"))
-        return (self.chain.join(links, self.chain["url"] == links["_fl_page"], "inner")
-                .select("start_id", "hop", "season", "competition", "link_pos", "club_url"))
+        visits = (self.chain.join(links, self.chain["url"] == links["_fl_page"], "inner")
+                  .select("start_id", "hop", "season", "competition", "link_pos", "club_url"))
+        return materialize(visits, "visits")  # narrow rows that all later steps use
 
     @cached_property
     def shooting_links(self) -> DataFrame:

@@ -123,11 +123,14 @@ def prev_link_rows(parsed_pages: DataFrame) -> DataFrame:
             .where(F.col("prev_url").isNotNull()))
 
 
-# All tags of a page's source; comments, scripts and styles match as a whole.
+# Anchor tags of a page's source; comments, scripts and styles match as a whole.
 _TAGS = (r"""(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1|\z)"""
-         r"""|<[a-z/](?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+         r"""|<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 # Sources with any of these are left whole: markup that only the page reader can judge.
-_UNUSUAL = r"(?i)--!>|<!-->|<!--->|<!\[|<(textarea|title|iframe|noembed|noframes|xmp|plaintext)\b[^>]*>[^<]*<(?!/\1)"
+_UNUSUAL = (r"""(?i)<(?:!-->|!--->|!\[|(textarea|title|iframe|noembed|noframes|xmp|plaintext)\b[^>]*>[^<]*<(?!/\1))"""
+            r"""|--!>|=\s*(?:"[^"<]*+<[^"]*"|'[^'<]*+<[^']*')""")
+# Character references that can stand for a part of a mark.
+_REFERENCES = ["&#", "&sol;", "&lowbar;", "&UnderBar;"]
 
 
 def leading_tags(html: str = "html") -> Column:
@@ -135,10 +138,16 @@ def leading_tags(html: str = "html") -> Column:
 
     A mark may be written in character references, so tags with any of these count too.
     """
-    tags = F.regexp_extract_all(html, F.lit(_TAGS), F.lit(0))
-    marked = F.filter(tags, lambda tag: tag.rlike(r"^<[aA][\s/>]") & (
-        tag.contains(PREV_CLASS) | tag.contains(SHOOTING_MARK) | tag.contains("&")))
-    return F.when(F.col(html).rlike(_UNUSUAL), F.col(html)).otherwise(F.array_join(marked, ""))
+    source = F.col(html)
+
+    def marked(text: Column) -> Column:
+        found = text.contains(PREV_CLASS) | text.contains(SHOOTING_MARK)
+        for reference in _REFERENCES:
+            found = found | text.contains(reference)
+        return found
+
+    tags = F.filter(F.regexp_extract_all(html, F.lit(_TAGS), F.lit(0)), lambda tag: tag.rlike(r"^<[aA]") & marked(tag))
+    return F.when(~marked(source), "").when(source.rlike(_UNUSUAL), source).otherwise(F.array_join(tags, ""))
 
 
 # --- jobs over pages alone ------------------------------------------------------
