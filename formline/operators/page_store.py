@@ -23,7 +23,7 @@ _KEY = ["capture_id", "digest"]
 
 
 class PageStore:
-    """The read copies of the usable captures of one table.
+    """The read copies of the usable captures of one table, or of the URLs it is filtered to.
 
     ``root`` is the folder of the store, by default one under the checkpoint folder that
     all jobs of an application share.  ``beside``, an expression over ``html``, is kept in
@@ -35,13 +35,17 @@ class PageStore:
         self.root = root or f"{checkpoint_dir(self.spark).rstrip('/')}/formline/pages-read"
         self.beside = F.lit(None) if beside is None else beside
 
-    @cached_property
-    def usable(self) -> DataFrame:
+    def latest(self) -> DataFrame:
         """The latest successful capture of every URL, without its page."""
         best = self.captures.where(is_success()).groupBy("url").agg(F.max(F.struct(
             "captured_at", "capture_id", F.xxhash64("html").alias("digest"),
             F.octet_length("html").cast("long").alias("size"), self.beside.cast("string").alias("beside"))).alias("best"))
-        return materialize(best.select("url", "best.*"), "usable-pages")
+        return best.select("url", "best.*")
+
+    @cached_property
+    def usable(self) -> DataFrame:
+        """:meth:`latest`, written once."""
+        return materialize(self.latest(), "usable-pages")
 
     def _stored(self) -> DataFrame | None:
         parts = finished_folders(self.spark, self.root)
@@ -52,15 +56,13 @@ class PageStore:
         """Where each capture's read copy lies."""
         return stored.groupBy(*_KEY).agg(F.min(F.struct("part", "row")).alias("place")).select(*_KEY, "place.*")
 
-    def read(self, urls: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, urls: DataFrame | None = None) -> DataFrame:
         """``url``, ``capture_id``, ``tables`` and ``anchors`` of the usable pages.
 
-        ``urls`` (a column ``url``; repeats do no harm) or ``where``, a condition on the
-        URL, narrows them down.  Pages that the store lacks are read now.
+        ``urls`` (a column ``url``; repeats do no harm) narrows them down.  Pages that the
+        store lacks are read now.
         """
         wanted = self.usable.select("url", *_KEY, "size")
-        if where is not None:
-            wanted = wanted.where(where)
         if urls is not None:
             wanted = wanted.join(urls.select("url"), "url", "left_semi")
         stored = self._stored()

@@ -153,7 +153,8 @@ def leading_tags(html: str = "html") -> Column:
 # --- jobs over pages alone ------------------------------------------------------
 
 def _parsed(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
-    return PageStore(web_captures(spark, tables_dir)).read(where=where)
+    captures = web_captures(spark, tables_dir)
+    return PageStore(captures if where is None else captures.where(where)).read()
 
 
 def fixtures_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

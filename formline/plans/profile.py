@@ -79,7 +79,7 @@ def dropped_squads(rows: DataFrame) -> DataFrame:
 
 
 def _season_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return season_table_rows(PageStore(web_captures(spark, tables_dir)).read(where=is_season_page()))
+    return season_table_rows(PageStore(web_captures(spark, tables_dir).where(is_season_page())).read())
 
 
 def standard_stats_renamed(spark: SparkSession, tables_dir: str) -> DataFrame:

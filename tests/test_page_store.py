@@ -1,7 +1,5 @@
 """Pages are read once, and only those that a crawl reaches."""
 
-from pyspark.sql import functions as F
-
 from formline.functions.html import read_page
 from formline.operators.extract import TASK_BYTES, parse_tasks
 from formline.operators.page_store import PageStore
@@ -34,7 +32,7 @@ def test_only_reached_pages_are_read_and_only_once(spark, tmp_path):
     before = finished_folders(spark, root)
     again = Crawl(table, starts(spark), store_root=root)
     assert again.log().count() == crawl.log().count()
-    assert {r.url for r in PageStore(table, root).read(where=P.is_club_page()).collect()} == {A, B, LOST_CLUB}
+    assert {r.url for r in PageStore(table.where(P.is_club_page()), root).read().collect()} == {A, B, LOST_CLUB}
     assert len(finished_folders(spark, root)) == len(before) + 1  # the lost club alone
     assert read_ids(spark, root) == sorted(by_url[u] for u in (S0, S1, A, B, A_SHOOT, LOST_CLUB))
 

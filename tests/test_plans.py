@@ -6,8 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from formline.operators.extract import read_pages
+from formline.operators.page_store import PageStore
 from formline.operators.rolling import rolling_means
 from formline.plans import cleaning, form, pages
+from formline.sources.tables import web_captures
 
 
 def _plan(df):
@@ -25,14 +28,15 @@ def test_log_jobs_stay_distributed_and_in_the_jvm(spark, sf_0_01, job):
 
 
 def test_only_page_reading_runs_python(spark, sf_0_01):
-    plan = _plan(pages.fixtures_tables(spark, sf_0_01))
-    assert "PythonMapInArrow" in plan or "MapInArrow" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    reading = _plan(pages.fixtures_rows(read_pages(web_captures(spark, sf_0_01))))
+    assert "MapInArrow" in reading
+    for plan in (reading, _plan(pages.fixtures_tables(spark, sf_0_01))):
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf_0_01):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = _plan(pages.fixtures_tables(spark, sf_0_01))
+    plan = _plan(PageStore(web_captures(spark, sf_0_01).where(pages.is_club_page())).latest())
     scan = plan[plan.index("PushedFilters"):]
     # The status test and the page-kind filter on url both reach the Parquet scan,
     # below the per-URL aggregate.
