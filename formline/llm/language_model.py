@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 from math import log10
 from zlib import crc32
 
@@ -31,9 +32,11 @@ from xxhash import xxh64_intdigest
 from formline.llm.texts import offsets, slices
 from formline.operators.ordering import materialize
 
-WORD_UNITS, CLASSES, DIMENSIONS = 255, 256, 16
+WORD_UNITS, CLASSES, DIMENSIONS = 127, 128, 16
 UNITS = 1 + WORD_UNITS + CLASSES  # unit 0 is the end of a text
-NOISE, BATCH, RATE = 64, 2048, 0.1
+NOISE, BATCH, RATE = 64, 4096, 0.14
+# Tokens that one training task learns from; each task sends the vectors of the words it saw.
+TASK_TOKENS = 5_000_000
 # Words that occur so often have vectors of their own and are sent to every task.
 OWN_COUNT = 20
 # So are words with at least this share of all tokens: a million at most.
@@ -121,8 +124,11 @@ class Model:
     def contexts(self, last: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """The sum of the vectors of two leaves and their units."""
         unit = self.tree.unit
-        return (self.before[unit[last]] + self.before[UNITS + last]
-                + self.earlier[unit[earlier]] + self.earlier[UNITS + earlier])
+        total = self.before.take(unit[last], axis=0)
+        total += self.before.take(UNITS + last, axis=0)
+        total += self.earlier.take(unit[earlier], axis=0)
+        total += self.earlier.take(UNITS + earlier, axis=0)
+        return total
 
     def log_probabilities(self, last: np.ndarray, earlier: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each leaf in its context, normalised over all leaves."""
@@ -148,6 +154,15 @@ class Model:
         return logs
 
 
+def _logistic(odds: np.ndarray) -> np.ndarray:
+    """The probabilities of some log odds, in their place."""
+    np.clip(odds, -30, 30, out=odds)
+    np.negative(odds, out=odds)
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.reciprocal(odds, out=odds)
+
+
 class Learner:
     """Gradient steps that shrink as a weight's gradients add up."""
 
@@ -161,6 +176,7 @@ class Learner:
             square[UNITS:] = OWN_SQUARE  # a single word's part in a batch is small
         vectors = np.zeros_like(model.after)  # of zeros between steps
         self.totals = [vectors, vectors, vectors, np.zeros_like(self.weights[3])]
+        self.latest = np.empty(len(model.after), dtype=np.int32)
         self.seen = np.zeros(len(model.tree.unit), dtype=np.int64)
 
     def learn(self, last: np.ndarray, earlier: np.ndarray, leaf: np.ndarray) -> None:
@@ -173,38 +189,60 @@ class Learner:
             noise = np.minimum(np.searchsorted(self.cumulative, self.rng.random(NOISE) * self.cumulative[-1]),
                                UNITS - 1)
             context = model.contexts(h1, h2)
-            true, drawn = model.after[u], model.after[noise]
+            true, drawn = model.after.take(u, axis=0), model.after[noise]
             real = np.einsum("ij,ij->i", context, true) + model.bias[u] - self.log_noise[u]
-            false = context @ drawn.T + model.bias[noise] - self.log_noise[noise]
-            real = -1 / (1 + np.exp(np.clip(real, -30, 30))) / len(u)
-            false = 1 / (1 + np.exp(-np.clip(false, -30, 30))) / len(u)
+            false = context @ drawn.T
+            false += model.bias[noise] - self.log_noise[noise]
+            real = _logistic(real) - 1
+            real /= len(u)
+            false = _logistic(false)
+            false /= len(u)
             turn = real[:, None] * true + false @ drawn
 
             whose, choice, right = model.tree.paths(w)
-            vectors, led = model.after[UNITS + choice], context[whose]
-            odds = np.einsum("ij,ij->i", led, vectors) + model.bias[UNITS + choice]
-            wrong = ((1 / (1 + np.exp(-np.clip(odds, -30, 30))) - right) / len(u)).astype(np.float32)
+            choice += UNITS
+            vectors, led = model.after.take(choice, axis=0), context.take(whose, axis=0)
+            odds = np.einsum("ij,ij->i", led, vectors) + model.bias[choice]
+            wrong = _logistic(odds) - right.astype(np.float32)
+            wrong /= len(u)
             if len(whose):
                 first = np.flatnonzero(np.append(True, whose[1:] != whose[:-1]))
                 turn[whose[first]] += np.add.reduceat(wrong[:, None] * vectors, first, axis=0)
 
-            both = np.concatenate([turn, turn])
-            self._step(0, np.concatenate([unit[h1], UNITS + h1]), both)
-            self._step(1, np.concatenate([unit[h2], UNITS + h2]), both)
-            at = np.concatenate([u, noise, UNITS + choice])
-            self._step(2, at, np.concatenate([real[:, None] * context, false.T @ context, wrong[:, None] * led]))
-            self._step(3, at, np.concatenate([real, false.sum(axis=0), wrong])[:, None])
-
-    def _step(self, k: int, at: np.ndarray, rows: np.ndarray) -> None:
-        """Move the weights numbered ``at`` against the sum of their rows."""
-        weight, squares, total, width = self.weights[k], self.squares[k], self.totals[k], rows.shape[1]
-        np.add.at(total.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), rows.ravel().astype(np.float32))
-        at = np.unique(at)
-        gradient = total[at]
-        total[at] = 0
-        square = squares[at] + gradient * gradient
-        squares[at] = square
-        weight[at] -= RATE * gradient / np.sqrt(square)
+            self._turn_contexts(0, h1, turn)
+            self._turn_contexts(1, h2, turn)
+            at = np.concatenate([u, noise, choice])
+            self._move(2, *self._sums(2, at, np.concatenate(
+                [real[:, None] * context, false.T @ context, wrong[:, None] * led])))
+            self._move(3, *self._sums(3, at, np.concatenate([real, false.sum(axis=0), wrong])[:, None]))
+
+    def _turn_contexts(self, k: int, leaf: np.ndarray, rows: np.ndarray) -> None:
+        """Move the context vectors of the leaves and, by the sums over their leaves, of their units."""
+        own, sums = self._sums(k, UNITS + leaf, rows)
+        units, totals = self._sums(k, self.model.tree.unit[own - UNITS], sums)
+        self._move(k, np.concatenate([own, units]), np.concatenate([sums, totals]))
+
+    def _sums(self, k: int, at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each number in ``at`` once, and the sum of its rows."""
+        total, width = self.totals[k], rows.shape[1]
+        if width % 2 == 0:  # pairs of values are added as one complex number, in half the steps
+            total, rows, width = total.view(np.complex64), rows.view(np.complex64), width // 2
+        np.add.at(total.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+        turn = np.arange(len(at), dtype=np.int32)
+        self.latest[at] = turn
+        at = at[self.latest.take(at) == turn]
+        sums = self.totals[k].take(at, axis=0)
+        self.totals[k][at] = 0
+        return at, sums
+
+    def _move(self, k: int, at: np.ndarray, gradient: np.ndarray) -> None:
+        """Move the weights numbered ``at``, each of them once, against their gradients."""
+        square = self.squares[k].take(at, axis=0)
+        square += gradient * gradient
+        self.squares[k][at] = square
+        gradient *= RATE
+        gradient /= np.sqrt(square, out=square)
+        self.weights[k][at] -= gradient
 
     def learnt(self) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all rows that texts have changed, and their weights times their uses, then the uses."""
@@ -289,10 +327,9 @@ class Scorer:
     def leaves_of(self, texts: list[bytes]) -> tuple:
         """Leaves of all tokens, their numbers among common words (or -1), rare words and text starts."""
         split, starts = _tokens(texts)
-        get = self.number.get
-        number = np.fromiter((get(w, -1) for words in split for w in words), np.int64, starts[-1])
+        flat = list(chain.from_iterable(split))
+        number = np.fromiter(map(self.number.get, flat, repeat(-1)), np.int64, len(flat))
         rare_at = np.flatnonzero(number < 0)
-        flat = [w for words in split for w in words]
         rare = [flat[k] for k in rare_at.tolist()]
         leaves = self.leaves[number] if len(self.leaves) else np.zeros(len(number), dtype=np.int64)
         leaves[rare_at] = self.first[np.array([self._unit(w) for w in rare], dtype=np.int64)]
@@ -316,8 +353,11 @@ class Scorer:
             pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes))], fields=list(_PARTS))
 
 
-def _train(docs: DataFrame, text_col: str, scorer: Scorer) -> Model:
-    """The average of what every task learns from its texts, each row weighted by its uses there."""
+def _train(docs: DataFrame, text_col: str, scorer: Scorer, n_tokens: int) -> Model:
+    """The average of what every task learns from its texts, each row weighted by its uses there.
+
+    The number of tasks follows that of the tokens, so tasks stay level as the corpus grows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(scorer)
     columns = [f"w{k}" for k in range(3 * DIMENSIONS + 1)]
     uses = ["words"] * 2 * DIMENSIONS + ["choices"] * (DIMENSIONS + 1)
@@ -337,8 +377,7 @@ def _train(docs: DataFrame, text_col: str, scorer: Scorer) -> Model:
 
     names = [*columns, "words", "choices"]
     schema = ", ".join(["place bigint", *(f"{c} float" for c in names)])
-    # One task a core: each sends the vectors of all its words, however much text it reads.
-    texts = docs.select(F.col(f"`{text_col}`")).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    texts = docs.select(F.col(f"`{text_col}`")).coalesce(1 + n_tokens // TASK_TOKENS)
     sums = (texts.mapInArrow(work, schema).groupBy("place").agg(*[F.sum(c).alias(c) for c in names]))
     means = sums.select("place", *[F.try_divide(c, use).cast("float").alias(c)
                                    for c, use in zip(columns, uses)]).toArrow()
@@ -383,7 +422,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     weights[0] = common.get(END, 0) + 1
 
     scorer = Scorer(common, unit_of, weights)
-    scorer.model = _train(taught, "text", scorer)
+    scorer.model = _train(taught, "text", scorer, total)
     shared = spark.sparkContext.broadcast(scorer)
 
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,log_counts:double,log_model:double,rare:array<bigint>>")

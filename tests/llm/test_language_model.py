@@ -68,7 +68,7 @@ def test_frequent_words_with_one_ending_are_told_apart(spark):
 
 def test_probabilities_of_all_leaves_add_up_to_one():
     rng = np.random.default_rng(2)
-    units = np.sort(np.append(np.arange(language_model.UNITS), rng.integers(256, language_model.UNITS, 3000)))
+    units = np.sort(np.append(np.arange(language_model.UNITS), rng.integers(1 + language_model.WORD_UNITS, language_model.UNITS, 3000)))
     tree = language_model.Tree.halved(units, rng.integers(1, 1000, len(units)))
     model = language_model.Model.start(np.full(language_model.UNITS, 1 / language_model.UNITS), tree=tree)
     for weight in (model.before, model.earlier, model.after):
