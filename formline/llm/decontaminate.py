@@ -3,7 +3,8 @@
 The benchmark's word windows (word n-grams) form a hash set that every task holds.
 Each document is scanned once: its windows are looked up by hash, every hit is
 verified word by word, and the words inside hits are marked.  A benchmark too large
-for one set is scanned block by block, each block within a fixed size.
+for one set is scanned block by block, each block within a fixed size: the hits so far
+are stored and a block's set is released before the next one is sent out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formline.llm.texts import offsets, slices
+from formline.operators.ordering import materialize
 
 # Largest block of benchmark text that one pass broadcasts.
 BLOCK_BYTES = 8 << 20
@@ -145,15 +147,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     count once.  An empty benchmark marks nothing.  A column named ``into`` is replaced.
     """
     spark = docs.sparkSession
-    out = docs
-    found = None
+    out, shared = docs, None
+    now = into + "_now"
+    while now in docs.columns:
+        now += "_"
     for block in _blocks(benchmark, item_id_col, item_text_col):
+        if shared is None:
+            shared = spark.sparkContext.broadcast(WindowSet(block, size))
+            out = out.withColumn(into, _finder(shared)(F.col(f"`{text_col}`")))
+            continue
+        out = materialize(out, "benchmark-hits")
+        shared.unpersist()
         shared = spark.sparkContext.broadcast(WindowSet(block, size))
-        name = f"_{into}_now" if found is not None else into
-        out = out.withColumn(name, _finder(shared)(F.col(f"`{text_col}`")))
-        if found is not None:
-            out = out.withColumn(into, _union(F.col(f"`{into}`"), F.col(f"`{name}`"))).drop(name)
-        found = into
+        out = out.withColumn(now, _finder(shared)(F.col(f"`{text_col}`")))
+        out = out.withColumn(into, _union(F.col(f"`{into}`"), F.col(f"`{now}`"))).drop(now)
     hits = F.col(f"`{into}`")
     lengths = F.zip_with(hits["starts"], hits["ends"], lambda s, e: (e - s).cast("long"))
     return out.withColumn(into, hits.withField("n_hit", F.aggregate(lengths, F.lit(0).cast("long"),

@@ -1,11 +1,13 @@
 """A convolutional text classifier for toxic documents, trained in numpy.
 
-Words are cut to their first letters, so that inflected forms share a vector, hashed to
-32 bits and looked up in a table of embeddings; a word that training never used has the
-zero vector.  Filters of several widths run over the word
-vectors, each keeps its maximum over the whole text, and a linear layer turns the maxima
-into one number.  Thresholds are calibrated for each language, which is recognised from
-the text's own function words, and shift the score so that 0.7 is the threshold in all.
+A word's vector is the sum of two: one of the whole word and one of its first letters,
+which inflected forms share.  Both are hashed to 32 bits and looked up in a table of
+embeddings; what training never used has the zero vector.  Filters of several widths run
+over the word vectors, each keeps its maximum over the whole text, and a linear layer
+turns the maxima into one number.  Thresholds are calibrated for each language, which is
+recognised from the text's own function words, and shift the score so that 0.7 is the
+threshold in all.  The fewer toxic examples a language has, the closer its threshold lies
+to the one for all languages.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from formline.llm.texts import offsets, slices
 
 WIDTHS = (1, 2, 3)
 DIMENSIONS, FILTERS = 8, 8
-STEM_BYTES = 5
+STEM_LETTERS = 5
 DECISION = 0.7
+# The general threshold counts as much as so many toxic examples of a language.
+GENERAL_WEIGHT = 10
 # Most labelled rows that training takes; the whole texts of these rows go to the driver.
 MAX_TRAINING_ROWS = 12_000
 
@@ -39,19 +43,31 @@ LANGUAGE_WORDS = {
 }
 
 
+def _beginning(word: bytes) -> bytes:
+    """The first letters of a word in UTF-8."""
+    head = word[:STEM_LETTERS]
+    return head if head.isascii() else word[:4 * STEM_LETTERS].decode(errors="ignore")[:STEM_LETTERS].encode()
+
+
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts end to end and where each starts; no words count as one blank."""
+    """Hashes of all texts' words and of their beginnings, and where each text starts.
+
+    A text without words counts as one blank.
+    """
     split = [words_of(text) or [b""] for text in texts]
     starts = offsets([len(words) for words in split])
-    return np.fromiter((crc32(w[:STEM_BYTES]) for words in split for w in words), np.uint32, starts[-1]), starts
+    hashes = np.empty((starts[-1], 2), np.uint32)
+    hashes[:, 0] = np.fromiter((crc32(w) for words in split for w in words), np.uint32, starts[-1])
+    hashes[:, 1] = np.fromiter((crc32(_beginning(w), 1) for words in split for w in words), np.uint32, starts[-1])
+    return hashes, starts
 
 
 @dataclass
 class ToxicityModel:
     """Weights of the classifier; ``thresholds`` has one logit a language and one for none."""
 
-    words: np.ndarray  # sorted hashes of words with a vector
-    vectors: np.ndarray  # one row a word, and a last row of zeros for all others
+    words: np.ndarray  # sorted hashes of words and beginnings with a vector
+    vectors: np.ndarray  # one row a hash, and a last row of zeros for all others
     filters: list[np.ndarray]  # for each width: (width, dimensions, filters)
     bias: np.ndarray
     out: np.ndarray
@@ -59,7 +75,7 @@ class ToxicityModel:
     thresholds: np.ndarray
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The vector row of each word."""
+        """The vector row of each hash."""
         at = np.searchsorted(self.words, hashes)
         known = at < len(self.words)
         known[known] = self.words[at[known]] == hashes[known]
@@ -71,11 +87,11 @@ class ToxicityModel:
         gap = max(WIDTHS) - 1
         n = len(starts) - 1
         shift = np.repeat(np.arange(n) * gap, np.diff(starts))
-        padded = np.full(len(rows) + n * gap, len(self.words), np.int32)
+        padded = np.full((len(rows) + n * gap, 2), len(self.words), np.int32)
         padded[np.arange(len(rows)) + shift] = rows
         first = starts[:-1] + np.arange(n) * gap
         last = starts[1:] + np.arange(n) * gap
-        vectors = self.vectors[padded]
+        vectors = self.vectors[padded[:, 0]] + self.vectors[padded[:, 1]]
         best, where = [], []
         for filters in self.filters:
             values = sum(vectors[j:len(padded) - gap + j] @ filters[j] for j in range(len(filters)))
@@ -101,7 +117,8 @@ class ToxicityModel:
 
 def languages(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The language with most function words in each text; the count of languages if none has any."""
-    marks = {crc32(w.encode()[:STEM_BYTES]): k for k, words in enumerate(LANGUAGE_WORDS.values()) for w in words.split()}
+    marks = {crc32(w.encode()): k for k, words in enumerate(LANGUAGE_WORDS.values()) for w in words.split()}
+    hashes = hashes[:, 0]
     known = np.array(sorted(marks), dtype=np.uint32)
     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
     hit = np.flatnonzero(known[at] == hashes)
@@ -165,9 +182,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int
                 turn = np.empty_like(filters)
                 for j in range(len(filters)):
                     row = padded[where[k] + j]
-                    turn[j] = np.einsum("df,dfe->ef", part, model.vectors[row])
+                    turn[j] = np.einsum("df,dfwe->ef", part, model.vectors[row])
                     touched.append(row.ravel())
-                    moves.append((part[:, :, None] * filters[j].T).reshape(-1, DIMENSIONS))
+                    moves.append(np.repeat((part[:, :, None] * filters[j].T).reshape(-1, DIMENSIONS), 2, axis=0))
                 turned.append(turn)
             touched, place = np.unique(np.concatenate(touched), return_inverse=True)
             total = np.zeros((len(touched), DIMENSIONS), np.float32)
@@ -184,8 +201,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int
         logits, tongue, y = model.logits(hashes, starts), languages(hashes, starts), labels[held]
         model.thresholds[:] = _threshold(logits, y) if y.any() else logits.max() + 1
         for k in range(len(LANGUAGE_WORDS)):
-            if y[tongue == k].sum() >= 10:
-                model.thresholds[k] = _threshold(logits[tongue == k], y[tongue == k])
+            own = tongue == k
+            if n := y[own].sum():
+                model.thresholds[k] += n / (n + GENERAL_WEIGHT) * (_threshold(logits[own], y[own]) - model.thresholds[k])
     used_words = model.vectors[:-1].any(axis=1)
     model.words, model.vectors = words[used_words], model.vectors[np.append(used_words, True)]
     return model
@@ -211,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
     rows = (named.join(F.broadcast(sample), id_col)  # at most ``max_rows`` narrow rows
             .select(id_col, "label", words("text").alias("words")).toArrow()
             .sort_by([(id_col, "ascending"), ("words", "ascending")]))
-    texts = [np.frombuffer(w, np.uint32) for w in rows["words"].to_pylist()]
+    texts = [np.frombuffer(w, np.uint32).reshape(-1, 2) for w in rows["words"].to_pylist()]
     return fit(texts, np.array(rows["label"].to_pylist(), dtype=np.float32))
 
 

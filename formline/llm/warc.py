@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from formline.operators.ordering import materialize
 
 FRAME_BYTES = 1 << 20
+FRAMES_A_TASK = 16
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _INDEX = pa.schema([("bundle", pa.string()), ("frame", pa.int32()), ("offset", pa.int64()),
                     ("record_id", pa.string())])
@@ -220,4 +221,6 @@ def read_archive(index: DataFrame, folder: str, payloads: bool = False) -> DataF
                 yield pa.RecordBatch.from_pylist([{k: r[k] for k in types.names} for r in records], types)
 
     frames = index.groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets"))
-    return frames.mapInArrow(read, schema)
+    # A row is tiny but stands for a whole frame, so tasks are counted by frames, not by bytes.
+    tasks = 1 + index.select("bundle", "frame").distinct().count() // FRAMES_A_TASK
+    return frames.repartition(tasks, "bundle", "frame").mapInArrow(read, schema)
