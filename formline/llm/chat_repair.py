@@ -5,9 +5,10 @@ ending with the assistant.  Dynamic programming over that automaton chooses, for
 turn, whether it keeps its role, is relabelled, or is merged into the turn before, and
 where empty turns are inserted.
 
-Turns are put in order once and cut into blocks of equal size.  What a block does to a
-conversation that crosses its border is summed up in a small table of costs between
-states, so conversations of any length are repaired in parallel and at the same total cost.
+Turns are put in order once and cut into blocks of equal size.  A conversation inside one
+block is repaired there.  What a block does to a conversation that may cross its border is
+summed up in a small table of costs between states, so conversations of any length are
+repaired in parallel and at the same total cost.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ ROLES = ["start", "system", "user", "assistant"]
 NEXT = {"start": ["system", "user"], "system": ["user"], "user": ["assistant"], "assistant": ["user"]}
 MERGE, INSERT, RELABEL = 2, 3, 4
 BLOCK_TURNS = 4096
+INSIDE = -1  # in place of the last state of a conversation inside one block
 _NEVER = 1 << 40
 
 
@@ -75,6 +77,14 @@ def block_costs(roles: list) -> np.ndarray:
     return total
 
 
+def best_end(roles: list) -> int:
+    """The state after these turns, if they are a whole conversation repaired at least cost."""
+    costs = np.where(np.arange(len(ROLES)) == 0, 0, _NEVER)
+    for role in roles:
+        costs = np.minimum((costs[:, None] + STEPS[_known(role)]).min(axis=0), _NEVER)
+    return int(np.argmin(costs + END_COSTS))
+
+
 def best_states(roles: list, first: int, last: int) -> list[int]:
     """The state after each turn on a cheapest way from ``first`` to ``last``."""
     ahead = [np.where(np.arange(len(ROLES)) == last, 0, _NEVER)]
@@ -151,6 +161,7 @@ def repair_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     def sum_up(key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
         piece = piece.sort_values("pos")
         roles, parts = piece["role"].tolist(), _pieces(piece)
+        parts = [parts[0], *parts[1:][-1:]]  # only the first and the last can cross a border
         return pd.DataFrame({"block": key[0], "conv": piece["conv"].iloc[[a for a, _ in parts]].astype("Int64"),
                              "costs": [block_costs(roles[a:b]).ravel() for a, b in parts]})
 
@@ -158,15 +169,16 @@ def repair_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         sum_up, "block bigint, conv bigint, costs array<bigint>")
     borders = pieces.groupBy("conv").applyInPandas(
         _choose_borders, "block bigint, conv bigint, first int, last int, ends boolean")
-    borders = borders.select("block", F.col("conv").alias("of"), "first", "last", "ends")
-    known = placed.withColumnRenamed("block", "in_block").join(
-        borders, (F.col("in_block") == F.col("block")) & F.col("conv").eqNullSafe(F.col("of")))
+    borders = borders.select(F.col("block").alias("in_block"), F.col("conv").alias("of"), "first", "last", "ends")
+    known = placed.join(
+        borders, (F.col("in_block") == F.col("block")) & F.col("conv").eqNullSafe(F.col("of")), "left")
+    known = known.fillna({"first": 0, "last": INSIDE, "ends": True})
 
     def repair(piece: pd.DataFrame) -> pd.DataFrame:
         piece = piece.sort_values("pos").reset_index(drop=True)
         roles, texts, first, last, ends = (piece[c].tolist() for c in ("role", "text", "first", "last", "ends"))
-        fixed = [turn for a, b in _pieces(piece)
-                 for turn in _repair(roles[a:b], texts[a:b], first[a], last[a], ends[a])]
+        fixed = [turn for a, b in _pieces(piece) for turn in _repair(
+            roles[a:b], texts[a:b], first[a], best_end(roles[a:b]) if last[a] == INSIDE else last[a], ends[a])]
         columns = ["repaired_role", "action", "n_inserted", "cost", "rendered"]
         return pd.concat([piece[["conv", "turn", "role"]], pd.DataFrame(fixed, columns=columns)], axis=1)
 
