@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from formline.operators import learning
 from formline.operators.learning import assemble, fit_forest, predict, scores, usable_row
 from formline.plans.form import PREDICTORS, split_sides
 
@@ -40,6 +41,16 @@ def test_forest_learns_separable_rows(spark):
     assert scores(predict(model, test)).first().accuracy >= 0.95
 
 
+def test_training_tasks_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(learning, "TASK_ROWS", 100)
+    fitted = []
+    monkeypatch.setattr(learning.RandomForestClassifier, "fit", lambda self, rows: fitted.append(rows))
+    fit_forest(spark.range(1000, numPartitions=1))
+    sizes = fitted[0].groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in sizes) == 1000
+    assert max(r[1] for r in sizes) <= 110
+
+
 def test_holdout_quality_on_tables(spark, sf_0_01):
     from formline.plans import modeling
     from formline.plans.form import feature_table_of
