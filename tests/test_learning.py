@@ -51,6 +51,14 @@ def test_training_tasks_do_not_grow_with_the_rows(spark, monkeypatch):
     assert max(r[1] for r in sizes) <= 110
 
 
+def test_training_tasks_keep_every_core_busy(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(learning.RandomForestClassifier, "fit", lambda self, rows: fitted.append(rows))
+    fit_forest(spark.range(400_000, numPartitions=1))
+    cores = spark.sparkContext.defaultParallelism
+    assert fitted[0].rdd.getNumPartitions() % cores == 0
+
+
 def test_holdout_quality_on_tables(spark, sf_0_01):
     from formline.plans import modeling
     from formline.plans.form import feature_table_of
