@@ -13,7 +13,7 @@ from formline.plans.profile import PROFILE_COLUMNS, profiles
 from formline.operators.extract import read_pages
 from formline.plans.pages import season_table_rows
 from formline.sources.tables import FIXTURE_LOG
-from formline.streaming.store import (BUCKET, DEFAULT_BUCKETS, append_batch, bucket_of, merge_latest,
+from formline.streaming.store import (BATCH, BUCKET, DEFAULT_BUCKETS, append_batch, bucket_of, merge_latest,
                                       read_buckets, read_store, read_table, replace_buckets,
                                       replace_table, touched_buckets)
 
@@ -112,16 +112,15 @@ class FeatureTableStream:
     therefore rewrites the table from the stored log.
     """
 
-    def __init__(self, aliases: DataFrame, store: str, table: str, buckets: int = DEFAULT_BUCKETS):
-        self.aliases, self.store, self.table, self.buckets = aliases, store, table, buckets
+    def __init__(self, aliases: DataFrame, store: str, table: str):
+        self.aliases, self.store, self.table = aliases, store, table
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LOG_FIELDS).withColumn(BUCKET, bucket_of("club", buckets=self.buckets))
-        append_batch(rows, self.store, batch_id)
-        if not touched_buckets(rows):
+        if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        log = spark.read.parquet(self.store).select(*LOG_FIELDS)
+        # A batch that comes twice overwrites its own folder.
+        batch.select(*LOG_FIELDS).write.mode("overwrite").parquet(f"{self.store}/{BATCH}={batch_id}")
+        log = batch.sparkSession.read.schema(FIXTURE_LOG).parquet(self.store).select(*LOG_FIELDS)
         features, dictionary = build_features(log, self.aliases)
         replace_table(features.select(*FEATURE_COLUMNS), f"{self.table}/features")
         replace_table(dictionary, f"{self.table}/code_dictionary")

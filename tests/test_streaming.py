@@ -6,10 +6,10 @@ import json
 import pytest
 
 from formline.operators.captures import usable_captures
-from formline.plans.form import rolling_form_of
+from formline.plans.form import FEATURE_COLUMNS, build_features, rolling_form_of
 from formline.sources.tables import FIXTURE_LOG, WEB_CAPTURES
 from formline.streaming import store
-from formline.streaming.jobs import LatestCapturesStream, RollingFormStream, run_stream
+from formline.streaming.jobs import FeatureTableStream, LatestCapturesStream, RollingFormStream, run_stream
 
 D = dt.date(2024, 1, 1)
 T = dt.datetime(2024, 6, 1)
@@ -116,3 +116,21 @@ def test_a_bucket_is_written_in_few_files(spark, tmp_path):
     for written in (tmp_path / "store", tmp_path / "table"):
         assert len(list(written.rglob("*.parquet"))) == 4
     assert store.read_table(spark, str(tmp_path / "table")).count() == 4000
+
+
+def test_feature_table_stream_equals_the_batch_table(spark, tmp_path):
+    first = [_log_row(i, "Hot", i * 3, i % 4, 0) for i in range(12)]
+    late = [_log_row(100, "Cold", 1, 1, 5), _log_row(200, "Hot", 4, 3, 5)]
+    aliases = spark.createDataFrame([("Opp", "Cold")], "alias string, canonical string")
+    job = FeatureTableStream(aliases, str(tmp_path / "store"), str(tmp_path / "table"))
+    for k, rows in enumerate([first, late, late[:0]]):
+        job.process(spark.createDataFrame(rows, FIXTURE_LOG), k)
+    job.process(spark.createDataFrame(late, FIXTURE_LOG), 1)  # a batch that comes twice changes nothing
+    want, _ = build_features(spark.createDataFrame(first + late, FIXTURE_LOG), aliases)
+    assert sorted(map(str, job.read(spark).collect())) == sorted(map(str, want.select(*FEATURE_COLUMNS).collect()))
+
+
+def test_a_table_without_buckets_is_written_where_its_rows_are(spark, tmp_path):
+    store.replace_table(spark.range(4000, numPartitions=4), str(tmp_path / "table"))
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) == 4
+    assert store.read_table(spark, str(tmp_path / "table")).count() == 4000
