@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from formline.functions.names import name_from_url
 from formline.operators.captures import latest_status
-from formline.operators.extract import first_table_with_text, read_pages
+from formline.operators.extract import (anchors_where, first_table_with_class, first_table_with_text, has_class,
+                                        href_contains, read_pages)
 from formline.operators.ordering import materialize
 from formline.operators.page_store import PageStore
 from formline.plans import pages as P
@@ -201,6 +202,16 @@ def visit_rows(visits: DataFrame, match_rows: DataFrame, with_visit: bool = Fals
     return out.select(*LOG_COLUMNS, *extra)
 
 
+def crawled_parts(pages: DataFrame) -> DataFrame:
+    """Read pages with only those of their ``tables`` and ``anchors`` that a crawl looks at."""
+    wanted = F.array(F.when(P.is_season_page(), first_table_with_class("tables", P.STANDINGS_CLASS)),
+                     F.when(P.is_club_page(), first_table_with_text("tables", P.FIXTURES_CAPTION)),
+                     F.when(P.is_shooting_page(), first_table_with_text("tables", P.SHOOTING_CAPTION)))
+    links = anchors_where("anchors", lambda a: has_class(P.PREV_CLASS)(a) | href_contains(P.CLUB_LINK_MARK)(a)
+                          | href_contains(P.SHOOTING_MARK)(a))
+    return pages.withColumns({"tables": F.array_sort(F.array_compact(wanted)), "anchors": links})  # in document order
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from formline.operators.captures import is_success
-from formline.plans.crawl import LOG_COLUMNS, Crawl
+from formline.plans.crawl import LOG_COLUMNS, Crawl, crawled_parts
 from formline.plans.form import FEATURE_COLUMNS, FORM_WINDOW, build_features, rolling_form_of
 from formline.plans.pages import is_season_page
 from formline.plans.profile import PROFILE_COLUMNS, profiles
@@ -79,8 +79,8 @@ class LatestCapturesStream:
 class CapturesToLogStream:
     """The match log, rebuilt from the latest read copy of every page.
 
-    Each successful capture is read (parsed) once, on arrival, and folded
-    into a table of the latest read copy per URL.  Per micro-batch the crawl
+    Each successful capture is read (parsed) once, on arrival, and what the crawl
+    looks at is folded into a table of the latest read copy per URL.  Per micro-batch the crawl
     runs over that table, so a page that arrives before the page linking to
     it, or a re-capture that replaces an older copy, is used exactly as a
     batch crawl would use it.
@@ -92,7 +92,7 @@ class CapturesToLogStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(is_success()).select("capture_id", "url", "captured_at", "html")
-        read = read_pages(ok, ["capture_id", "url", "captured_at"]).withColumn(
+        read = crawled_parts(read_pages(ok, ["capture_id", "url", "captured_at"])).withColumn(
             BUCKET, bucket_of("url", buckets=self.buckets))
         if not merge_latest(read, self.pages):
             return

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from formline.plans.crawl import Crawl
 from formline.plans.storage import (MatchLogStore, build_log_resumable, merge_visits,
                                      read_resumable_log)
+from formline.streaming.jobs import CapturesToLogStream
+from formline.streaming.store import read_table
 
 # Every page below is made up for the test.
 SITE = "https://stats.example.net"
@@ -133,3 +135,17 @@ def test_log_store_two_batches_equal_one_crawl(spark, tmp_path):
     merged = store.add_captures(everything.where(F.col("capture_id") == 9))
     assert sorted(map(tuple, merged.collect())) == sorted(
         map(tuple, Crawl(everything, starts(spark)).log().collect()))
+
+
+def test_streamed_log_keeps_only_what_the_crawl_looks_at(spark, tmp_path):
+    other = "<table><caption>Other</caption><tr><td><a href='/en/about'>x</a></td></tr></table>"
+    pages = captures(spark).withColumn("html", F.concat(F.lit(other), "html"))
+    start = starts(spark)
+    job = CapturesToLogStream(start, str(tmp_path / "pages"), str(tmp_path / "log"), buckets=2)
+    job.process(pages.where("capture_id > 3"), 0)
+    job.process(pages.where("capture_id <= 3"), 1)
+    want = Crawl(pages, start).log().collect()
+    assert want and sorted(map(str, job.read(spark).collect())) == sorted(map(str, want))
+    kept = read_table(spark, str(tmp_path / "pages"))
+    assert kept.agg(F.max(F.size("tables"))).first()[0] == 1
+    assert kept.where(F.exists("anchors", lambda a: a["href"].contains("about"))).count() == 0
