@@ -15,7 +15,7 @@ from formline.plans.form import FEATURE_COLUMNS, feature_table_of
 from formline.session import path_exists, work_path
 from formline.sources.csv import INDEX_FIELD, read_indexed_csv, write_indexed_csv
 from formline.sources.tables import FIXTURE_LOG, crawl_starts, fixture_log, web_captures
-from formline.streaming.store import bucket_of, merge_latest, read_table
+from formline.streaming.store import bucket_of, merge_latest, read_latest
 
 FEATURE_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("row_index", T.LongType()),
@@ -189,7 +189,7 @@ class MatchLogStore:
             "bucket", bucket_of("url"))
         merge_latest(read, f"{self.root}/pages")
         self.version += 1
-        crawl = Crawl(None, self.starts, parsed=read_table(self.spark, f"{self.root}/pages"))
+        crawl = Crawl(None, self.starts, parsed=read_latest(self.spark, f"{self.root}/pages"))
         fresh = crawl.log(with_visit=True)
         out = f"{self.root}/log/v={self.version}"
         if self.version == 1:

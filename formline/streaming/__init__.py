@@ -8,11 +8,10 @@ into hash buckets of the job's key:
   id and bucket (a replayed batch overwrites its own partition), then
   recompute the touched buckets from the store;
 * jobs that need only the latest capture of each URL (latest captures,
-  the crawl's read pages, season profiles) fold the batch into a table
-  holding one row per URL, recomputing only the touched buckets from their
-  current rows and the batch;
-* either way only the touched bucket partitions are replaced (dynamic
-  partition overwrite), and every step is idempotent under replay.
+  the crawl's read pages, season profiles) add the batch's newer rows to a
+  table from which readers take the latest row per URL;
+* either way only touched buckets change, and every step is idempotent
+  under replay.
 
 Progress lives in the stream's checkpoint folder, so a restarted stream
 neither loses nor repeats input.

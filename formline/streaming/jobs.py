@@ -14,7 +14,7 @@ from formline.operators.extract import read_pages
 from formline.plans.pages import season_table_rows
 from formline.sources.tables import FIXTURE_LOG
 from formline.streaming.store import (BATCH, BUCKET, DEFAULT_BUCKETS, append_batch, bucket_of, merge_latest,
-                                      read_buckets, read_store, read_table, replace_buckets,
+                                      read_latest, read_store, read_table, replace_buckets,
                                       replace_table, touched_buckets)
 
 LOG_FIELDS = [f.name for f in FIXTURE_LOG.fields]
@@ -58,9 +58,8 @@ class RollingFormStream:
 class LatestCapturesStream:
     """The latest successful capture of every URL, as fetch results arrive.
 
-    The table itself is the state: per touched bucket it is recomputed from
-    its current rows and the batch's successes, so it holds one row per URL
-    and never grows with re-captures.  Failed fetches never enter; an older
+    The table itself is the state: a batch adds the successes that are newer
+    than what it holds, and readers see the latest of each URL.  Failed fetches never enter; an older
     capture arriving late loses to the newer one already kept.
     """
 
@@ -73,7 +72,7 @@ class LatestCapturesStream:
         merge_latest(ok, self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.table).select("url", "capture_id", "captured_at", "html")
+        return read_latest(spark, self.table).select("url", "capture_id", "captured_at", "html")
 
 
 class CapturesToLogStream:
@@ -97,7 +96,7 @@ class CapturesToLogStream:
         if not merge_latest(read, self.pages):
             return
         spark = batch.sparkSession
-        pages = read_table(spark, self.pages)
+        pages = read_latest(spark, self.pages)
         replace_table(Crawl(None, self.starts, parsed=pages).log(), self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -149,7 +148,7 @@ class SeasonProfileStream:
         if not touched:
             return
         spark = batch.sparkSession
-        pages = read_buckets(spark, self.pages, touched)
+        pages = read_latest(spark, self.pages, touched)
         rows = profiles(season_table_rows(pages)).withColumn(
             BUCKET, bucket_of("url", buckets=self.buckets))
         replace_buckets(rows, self.table, touched)

@@ -99,6 +99,23 @@ def test_interrupted_write_loses_no_earlier_capture(spark, tmp_path, monkeypatch
     assert {r.url: r.html for r in job.read(spark).collect()} == {"u1": "newer", "u2": "two", "u3": "three", "u4": "four"}
 
 
+def test_a_batch_writes_only_its_newer_captures(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame([(k, url, T + dt.timedelta(hours=h), k % 2) for k, url, h in rows],
+                                     "capture_id long, url string, captured_at timestamp_ntz, bucket int")
+
+    table = str(tmp_path / "table")
+    first = batch((2, "u0", 5), (3, "u1", 5), (3, "u1", 5))
+    assert store.merge_latest(first, table) == [0, 1]
+    _, before = store.table_state(spark, table)
+    assert store.merge_latest(first, table) == [0, 1]
+    assert store.table_state(spark, table)[1] == before
+    store.merge_latest(batch((4, "u0", 6), (1, "u1", 4)), table)
+    _, after = store.table_state(spark, table)
+    assert after[0][:-1] == before[0] and after[1] == before[1]
+    assert sorted(r.capture_id for r in store.read_latest(spark, table).collect()) == [3, 4]
+
+
 def test_replaced_buckets_may_become_empty(spark, tmp_path):
     table = str(tmp_path / "table")
     rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "x int, bucket int")
