@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from formline.llm import decontaminate, sentencepiece_codec, simhash, suffix_dedup, toxicity
 from formline.operators.ordering import materialize
 
+# Bytes of a passage that may not repeat: nearly all passages of 50 words are longer.
+REPEATED_BYTES = 225
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier, learnt from the labelled ones, lets pass."""
@@ -28,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the long strings that occur more than once."""
-    cut = suffix_dedup.remove_repeats(docs, keep_text=True, into="_repeats")
+    """All documents, without the passages that occur more than once."""
+    cut = suffix_dedup.remove_repeats(docs, keep_text=True, into="_repeats", length=REPEATED_BYTES)
     text = F.when(F.col("_repeats.n_removed") > 0, F.col("_repeats.kept")).otherwise(F.col("text"))
     return _replace_text(cut, text).drop("_repeats")
 

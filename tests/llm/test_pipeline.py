@@ -43,3 +43,14 @@ def test_empty_documents(spark, tables):
 
 def test_run_applies_all_stages(spark, tables):
     assert {"doc_id", "n_tokens"} <= set(corpus_pipeline.run(spark, tables).columns)
+
+
+def test_passages_of_fifty_words_do_not_repeat(spark):
+    """Made-up texts that share one passage of 50 words."""
+    passage = " ".join(f"word{k}" for k in range(50))
+    texts = [(k, " ".join(f"text{k}no{j}" for j in range(40)) + f" {k}<{passage}>{k}") for k in range(3)]
+    docs = spark.createDataFrame(texts + [(9, passage[:200])], "doc_id bigint, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert left[9] == passage[:200]
+    for doc_id, text in texts:
+        assert left[doc_id] == text.replace(f"<{passage}>", "")

@@ -21,8 +21,8 @@ def plain_removal(rows, length=400):
     return Counter(out)
 
 
-def removed(docs):
-    got = suffix_dedup.remove_repeats(docs).select("doc_id", "repeats.n_removed", "repeats.n_spans",
+def removed(docs, **settings):
+    got = suffix_dedup.remove_repeats(docs, **settings).select("doc_id", "repeats.n_removed", "repeats.n_spans",
                                                    "repeats.kept_sha256")
     return Counter(map(tuple, got.collect()))
 
@@ -45,6 +45,7 @@ def test_planted_repeats(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     want = plain_removal(rows)
     assert removed(docs) == want
+    assert removed(docs, length=200) == plain_removal(rows, 200)
     # Many small buckets, so that repeats lie across their boundaries.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", "61")
